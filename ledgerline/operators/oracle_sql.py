@@ -18,3 +18,14 @@ master AS (
 def with_base(body: str) -> str:
     """Prefix a query that may define further CTEs (starting with a comma) with the base CTEs."""
     return "WITH " + BASE_CTES + body
+
+
+def half_up_div(x: str, n: str, scale: int) -> str:
+    """SQL for ``x / n`` rounded half away from zero to ``scale`` decimals, in exact integers.
+
+    ``x`` is a decimal with at most 4 decimals and ``n`` a positive integer expression."""
+    u = f"CAST(({x}) * 10000 AS HUGEINT)"
+    num = f"(abs({u}) * 2 * {10 ** scale} + 10000 * ({n}))"
+    den = f"(20000 * ({n}))"
+    units = f"(sign({u}) * ({num} // {den}))"
+    return f"CAST(CAST({units} AS DECIMAL(38,0)) * {1 / 10 ** scale:.{scale}f} AS DECIMAL(38,{scale}))"

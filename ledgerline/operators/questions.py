@@ -32,7 +32,7 @@ from ledgerline.functions.codes import text_key
 from ledgerline.functions.dates import day_start, month_index
 from ledgerline.functions.money import exact_ratio, round_half_up
 from ledgerline.operators.base import account_master, ledger
-from ledgerline.operators.oracle_sql import with_base
+from ledgerline.operators.oracle_sql import half_up_div, with_base
 from ledgerline.schema import (
     CASH_DEPOSIT,
     CASH_WITHDRAWAL,
@@ -767,9 +767,10 @@ def average_amount(bank, brid: str, day) -> DataFrame:
     return agg.select("txntype", round_half_up(mean, 4, 19).alias("avg_amount"))
 
 
-AVERAGE_AMOUNT_SQL = with_base("""
+AVERAGE_AMOUNT_SQL = with_base(f"""
 SELECT upper(rtrim(txntype)) AS txntype,
-       CAST(round(CAST(sum(txnamt) AS DECIMAL(38,10)) / count(txnamt), 4) AS DECIMAL(19,4)) AS avg_amount
+       CAST(CASE WHEN count(txnamt) > 0 THEN {half_up_div("sum(txnamt)", "count(txnamt)", 4)} END
+            AS DECIMAL(19,4)) AS avg_amount
 FROM ledger
 WHERE upper(rtrim(brid)) = 'BR1' AND CAST(dot AS DATE) = DATE '2024-01-15'
 GROUP BY 1""")
