@@ -40,16 +40,21 @@ def number_rows(df: DataFrame, first, column: str = "tno") -> DataFrame:
     )
 
 
-def append_txns(bank, batch: DataFrame | None = None) -> DataFrame:
-    """The ledger with the batch appended; batch rows without ``tno`` get ``M+1 .. M+k`` where M is
-    the largest ``tno`` of ledger and batch together.  Every input row is kept, repeats included."""
-    txns = bank.txns.select(*TXN_COLUMNS)
+def number_batch(bank, batch: DataFrame | None = None) -> DataFrame:
+    """The batch with every missing ``tno`` filled with ``M+1 .. M+k``, M being the largest ``tno``
+    of ledger and batch together (which row gets which number is left open)."""
     batch = (bank.txn_batch if batch is None else batch).select(*TXN_COLUMNS)
-    top = txns.select("tno").unionByName(batch.select("tno")).agg(F.max("tno").alias("m"))
+    top = bank.txns.select("tno").unionByName(batch.select("tno")).agg(F.max("tno").alias("m"))
     first = F.coalesce(top.scalar(), F.lit(0)) + 1
     unnumbered = batch.filter(F.col("tno").isNull()).checkpoint()  # stable partitions for numbering
     numbered = number_rows(unnumbered.drop("tno"), first).select(*TXN_COLUMNS)
-    return txns.unionByName(batch.filter(F.col("tno").isNotNull())).unionByName(numbered)
+    return batch.filter(F.col("tno").isNotNull()).unionByName(numbered)
+
+
+def append_txns(bank, batch: DataFrame | None = None) -> DataFrame:
+    """The ledger with the batch appended, unnumbered batch rows numbered by :func:`number_batch`.
+    Every input row is kept, repeats included."""
+    return bank.txns.select(*TXN_COLUMNS).unionByName(number_batch(bank, batch))
 
 
 def apply_latest_changes(
@@ -104,6 +109,15 @@ DELETE_AMENDED_SQL = """
 SELECT * FROM txns WHERE tno NOT IN (SELECT tno FROM txn_amendments)"""
 
 
+SCAN_BANK_SQL = """
+SELECT tno, dot, acid, upper(rtrim(brid)) AS brid, upper(rtrim(txntype)) AS txntype, chqno, chqdate,
+       txnamt, uid FROM txns"""
+
+WRITE_SNAPSHOT_SQL = """
+SELECT *, CAST(date_trunc('month', dot) AS DATE) AS txn_month FROM (SELECT DISTINCT * FROM txns)
+WHERE txnamt IS NULL OR txnamt <= 50000"""
+
+
 def with_txn_month(df: DataFrame) -> DataFrame:
     """Add ``txn_month``, the first day of ``dot``'s month: the snapshot's directory key."""
     return df.withColumn("txn_month", F.trunc(F.col("dot").cast("date"), "month"))

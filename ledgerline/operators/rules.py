@@ -289,6 +289,15 @@ def restrict_delete(bank, pids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     return outcomes, remaining
 
 
+RESTRICT_DELETE_SQL = """
+WITH req(pid) AS (VALUES ('SB'), ('PP'), ('ZZ')),
+held AS (SELECT upper(rtrim(pid)) AS pid, count(*) AS n FROM accounts GROUP BY 1),
+listed AS (SELECT DISTINCT upper(rtrim(pid)) AS pid FROM products)
+SELECT r.pid, CASE WHEN held.n > 0 THEN 'BLOCKED' WHEN listed.pid IS NOT NULL THEN 'DELETED'
+                   ELSE 'ABSENT' END AS outcome, coalesce(held.n, 0) AS accounts
+FROM req r LEFT JOIN held ON held.pid = r.pid LEFT JOIN listed ON listed.pid = r.pid"""
+
+
 def orphans(bank) -> DataFrame:
     """Child rows whose foreign key names a missing parent, over the six relationships.
 
