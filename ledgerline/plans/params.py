@@ -53,4 +53,5 @@ def bank_job(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return operator(load_bank(spark, path), **params)
 
     job.__doc__ = (operator.__doc__ or "") + "\n\nRuns over the bank snapshot at ``path``."
+    job.is_bank_job = True
     return job
