@@ -40,14 +40,26 @@ def number_rows(df: DataFrame, first, column: str = "tno") -> DataFrame:
     )
 
 
-def number_batch(bank, batch: DataFrame | None = None) -> DataFrame:
+def number_batch(bank, batch: DataFrame | None = None, share_copies: bool = False) -> DataFrame:
     """The batch with every missing ``tno`` filled with ``M+1 .. M+k``, M being the largest ``tno``
-    of ledger and batch together (which row gets which number is left open)."""
+    of ledger and batch together (which row gets which number is left open).
+
+    With ``share_copies`` identical unnumbered rows (re-sent copies) get one number together, so
+    later steps can recognise them as repeats."""
     batch = (bank.txn_batch if batch is None else batch).select(*TXN_COLUMNS)
     top = bank.txns.select("tno").unionByName(batch.select("tno")).agg(F.max("tno").alias("m"))
     first = F.coalesce(top.scalar(), F.lit(0)) + 1
-    unnumbered = batch.filter(F.col("tno").isNull()).checkpoint()  # stable partitions for numbering
-    numbered = number_rows(unnumbered.drop("tno"), first).select(*TXN_COLUMNS)
+    unnumbered = batch.filter(F.col("tno").isNull()).drop("tno")
+    if share_copies:
+        distinct = unnumbered.distinct().checkpoint()  # stable partitions for numbering
+        numbers = number_rows(distinct, first)
+        cols = distinct.columns
+        cond = [unnumbered[c].eqNullSafe(numbers[c]) for c in cols]
+        numbered = unnumbered.join(numbers, cond, "inner").select(
+            numbers["tno"], *[unnumbered[c] for c in cols]
+        ).select(*TXN_COLUMNS)
+    else:
+        numbered = number_rows(unnumbered.checkpoint(), first).select(*TXN_COLUMNS)
     return batch.filter(F.col("tno").isNotNull()).unionByName(numbered)
 
 

@@ -160,11 +160,14 @@ SELECT op.acid, upper(rtrim(op.pid)) AS pid, upper(rtrim(op.brid)) AS brid, op.n
 FROM op LEFT JOIN agg ON agg.acid = op.acid""")
 
 
-def below_minimum_dates(bank, as_of, minimums: Mapping[str, int] | None = None, acids=None) -> DataFrame:
+def below_minimum_dates(
+    bank, as_of, minimums: Mapping[str, int] | None = None, acids=None, lines: DataFrame | None = None
+) -> DataFrame:
     """Dates of the previous month on which an account's running balance fell below its
-    product's minimum (products without a minimum are skipped)."""
+    product's minimum (products without a minimum are skipped).  ``lines`` may pass precomputed
+    statement lines carrying the account's ``pid``."""
     minimums = minimums or DEFAULT_MINIMUMS
-    lines = _lines_with_pid(bank, as_of, acids)
+    lines = _lines_with_pid(bank, as_of, acids) if lines is None else lines
     floor = minimum_for(F.col("pid"), minimums)
     return (
         lines.filter(floor.isNotNull() & (F.col("running_balance") < floor))
@@ -195,18 +198,22 @@ def render_statements(
     minimums: Mapping[str, int] | None = None,
     bank_name: str = "RETAIL BANK",
     lines_per_page: int = LINES_PER_PAGE,
+    lines: DataFrame | None = None,
+    summary: DataFrame | None = None,
+    below: DataFrame | None = None,
 ) -> DataFrame:
     """Printable previous-month statements, one row per account and page.
 
     Output ``acid, page, pages, text``.  Page 1 starts with the header; the last page ends with the
     totals, the below-minimum dates and the closing balance.  Each page holds at most
     ``lines_per_page`` transaction lines, so the text of a very busy account is split over many rows
-    instead of being gathered into one value."""
+    instead of being gathered into one value.  ``lines``, ``summary`` and ``below`` may pass
+    precomputed inputs."""
     minimums = minimums or DEFAULT_MINIMUMS
     start, end = period_bounds(as_of)
-    summary = statement_summary(bank, as_of, acids)
-    lines = _lines_with_pid(bank, as_of, acids)
-    below = below_minimum_dates(bank, as_of, minimums, acids)
+    summary = statement_summary(bank, as_of, acids) if summary is None else summary
+    lines = _lines_with_pid(bank, as_of, acids) if lines is None else lines
+    below = below_minimum_dates(bank, as_of, minimums, acids, lines=lines) if below is None else below
     per_page = F.lit(lines_per_page)
 
     line_text = F.concat_ws(

@@ -26,7 +26,8 @@ def daily_ledger_posting(
 ) -> DataFrame:
     """End-of-day run over the incoming batch.
 
-    1. number unnumbered batch rows after the largest transaction number;
+    1. number unnumbered batch rows after the largest transaction number (identical repeated rows
+       share a number and are replayed as 'DUPLICATE');
     2. validate and replay every account in time order with limits and penalties;
     3. route accepted rows over ``threshold`` to the high-value table;
     4. write the new snapshot: the day's accepted ledger rows by ``txn_month`` (appended next to the
@@ -36,7 +37,7 @@ def daily_ledger_posting(
     Returns the per-row postings."""
     ensure_checkpoint_dir(spark)
     bank = load_bank(spark, path)
-    batch = c.number_batch(bank)
+    batch = c.number_batch(bank, share_copies=True)
     snap = Snapshot(spark, "daily_ledger_posting", out)
     posted = snap.save("postings", lg.post_ledger(bank, batch))
 
@@ -68,14 +69,17 @@ def integrity_audit(spark: SparkSession, path: str, out: str | None = None) -> D
 
 def monthly_statement_run(spark: SparkSession, path: str, as_of=None, out: str | None = None) -> DataFrame:
     """Month-start run: previous-month statement lines, summaries, below-minimum dates and printable
-    statements for every account; returns the summaries."""
+    statements for every account; returns the summaries.  The lines are computed once, written,
+    and the written copy feeds the below-minimum dates and the printable pages."""
     as_of = resolve(spark, "as_of", as_of)
     bank = load_bank(spark, path)
     snap = Snapshot(spark, "monthly_statement_run", out)
-    snap.save("statement_lines", st.statement_lines(bank, as_of), sort_within=["acid", "line_no"])
-    snap.save("below_minimum_dates", st.below_minimum_dates(bank, as_of))
-    snap.save("statement_text", st.render_statements(bank, as_of))
-    return snap.save("statement_summary", st.statement_summary(bank, as_of))
+    summary = snap.save("statement_summary", st.statement_summary(bank, as_of))
+    lines = snap.save("statement_lines", st.statement_lines(bank, as_of), sort_within=["acid", "line_no"])
+    with_pid = lines.join(summary.select("acid", "pid"), "acid")
+    below = snap.save("below_minimum_dates", st.below_minimum_dates(bank, as_of, lines=with_pid))
+    snap.save("statement_text", st.render_statements(bank, as_of, lines=lines, summary=summary, below=below))
+    return summary
 
 
 def loan_statement_run(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
