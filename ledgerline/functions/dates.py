@@ -75,3 +75,24 @@ def month_index(ts: TimeLike) -> Column:
 def month_distance(earlier: TimeLike, later: TimeLike) -> Column:
     """Calendar-month boundaries crossed from ``earlier`` to ``later`` (31 Jan -> 1 Feb is 1)."""
     return month_index(later) - month_index(earlier)
+
+
+def in_period(bank, lo: TimeLike | None = None, hi: TimeLike | None = None, hi_inclusive: bool = False) -> Column:
+    """``lo <= dot < hi`` (or ``<= hi``); either bound may be open.
+
+    When the bank's ledger is stored by ``txn_month`` (as the snapshots written by this library
+    are), the same bounds are also stated on ``txn_month`` so that Spark skips whole month
+    directories; Catalyst cannot derive that predicate from ``dot`` by itself."""
+    dot = F.col("dot")
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (dot >= as_timestamp(lo))
+    if hi is not None:
+        cond = cond & ((dot <= as_timestamp(hi)) if hi_inclusive else (dot < as_timestamp(hi)))
+    if getattr(bank, "month_partitioned", False):
+        month = F.col("txn_month")
+        if lo is not None:
+            cond = cond & (month >= F.trunc(as_timestamp(lo).cast("date"), "month"))
+        if hi is not None:
+            cond = cond & (month <= F.trunc(as_timestamp(hi).cast("date"), "month"))
+    return cond

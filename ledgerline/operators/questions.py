@@ -29,7 +29,7 @@ from ledgerline.functions import (
     next_day,
 )
 from ledgerline.functions.codes import text_key
-from ledgerline.functions.dates import day_start, month_index
+from ledgerline.functions.dates import day_start, in_period, month_index
 from ledgerline.functions.money import exact_ratio, round_half_up
 from ledgerline.operators.base import account_master, ledger
 from ledgerline.operators.oracle_sql import half_up_div, with_base
@@ -63,7 +63,7 @@ def branch_previous_month(bank, brid: str, as_of) -> DataFrame:
     rows = ledger(
         bank,
         TXN_COLUMNS,
-        (F.col("dot") >= start) & (F.col("dot") < end) & (code("brid") == code(F.lit(brid))),
+        in_period(bank, start, end) & (code("brid") == code(F.lit(brid))),
     )
     return _normalised_txn(rows)
 
@@ -80,7 +80,7 @@ WHERE dot >= TIMESTAMP '2023-12-01 00:00:00' AND dot < TIMESTAMP '2024-01-01 00:
 
 def _branch_totals(bank, txntype: str, since) -> DataFrame:
     rows = ledger(
-        bank, ["brid", "txnamt"], (F.col("dot") >= since) & (code("txntype") == txntype)
+        bank, ["brid", "txnamt"], in_period(bank, since) & (code("txntype") == txntype)
     )
     return rows.groupBy(code("brid").alias("brid")).agg(F.sum("txnamt").cast(TOTAL).alias("total"))
 
@@ -243,13 +243,13 @@ SELECT acid, name, address, brid, cbal FROM r WHERE dr = 2""")
 
 # --- q07 -------------------------------------------------------------------------------------------
 
-def _today(as_of):
-    return (F.col("dot") >= day_start(as_of)) & (F.col("dot") < next_day(as_of))
+def _today(bank, as_of):
+    return in_period(bank, day_start(as_of), next_day(as_of))
 
 
 def today_totals(bank, as_of) -> DataFrame:
     """Type-wise, branch-wise total amount for the calendar day of ``as_of``."""
-    rows = ledger(bank, ["txntype", "brid", "txnamt"], _today(as_of))
+    rows = ledger(bank, ["txntype", "brid", "txnamt"], _today(bank, as_of))
     return rows.groupBy(code("txntype").alias("txntype"), code("brid").alias("brid")).agg(
         F.sum("txnamt").cast(TOTAL).alias("total")
     )
@@ -271,7 +271,7 @@ def old_non_deposits(bank, as_of, days: int = 15) -> DataFrame:
     table is reduced to pairs without the per-tno de-duplication."""
     t = code("txntype")
     pairs = (
-        bank.txns.filter((F.col("dot") < days_before(as_of, days)) & t.isNotNull() & (t != CASH_DEPOSIT))
+        bank.txns.filter(in_period(bank, hi=days_before(as_of, days)) & t.isNotNull() & (t != CASH_DEPOSIT))
         .select("acid", t.alias("txntype"))
         .distinct()
     )
@@ -294,7 +294,7 @@ WHERE l.txntype IS NOT NULL AND upper(rtrim(l.txntype)) <> 'CD'
 def _recent_accounts(bank, txntype: str, since) -> DataFrame:
     """Distinct non-null acids with a ``txntype`` row since ``since`` (existence only)."""
     return (
-        bank.txns.filter((F.col("dot") >= since) & (code("txntype") == txntype) & F.col("acid").isNotNull())
+        bank.txns.filter(in_period(bank, since) & (code("txntype") == txntype) & F.col("acid").isNotNull())
         .select("acid")
         .distinct()
     )
@@ -353,7 +353,7 @@ def _product_month_counts(bank, where) -> DataFrame:
 def busiest_product(bank, as_of, months: int = 6) -> DataFrame:
     """The product with the highest average monthly number of transactions over the last
     ``months`` months; empty months are ignored and the mean is truncated to an integer."""
-    monthly = _product_month_counts(bank, F.col("dot") >= add_months(as_of, -months))
+    monthly = _product_month_counts(bank, in_period(bank, add_months(as_of, -months)))
     avg = monthly.groupBy("pid", "pname").agg(
         (F.sum("n") / F.count(F.lit(1))).cast("long").alias("avg_txns")
     )
@@ -399,7 +399,7 @@ def rising_trend(bank, as_of) -> DataFrame:
 
     With x = month number and y = count, empty months add nothing to sum(y) or sum(x*y), so only
     active months are aggregated; sum(x) and sum(x^2) over all K months come in closed form."""
-    kept = F.col("dot").isNotNull() & (F.col("dot") <= as_timestamp(as_of))
+    kept = in_period(bank, hi=as_of, hi_inclusive=True)
     monthly = _product_month_counts(bank, kept)
     first = ledger(bank, ["dot"], kept).agg(F.min(month_index("dot")).alias("m0"))
     m0 = first.scalar()
@@ -440,7 +440,7 @@ GROUP BY pid, pname HAVING regr_slope(y, x) > 0""")
 def holder_activity(bank, start, end) -> DataFrame:
     """Transactions per holder with ``start <= date(dot) <= end``."""
     rows = ledger(
-        bank, ["acid"], (F.col("dot") >= day_start(start)) & (F.col("dot") < next_day(end))
+        bank, ["acid"], in_period(bank, day_start(start), next_day(end))
     )
     per_acct = rows.groupBy("acid").agg(F.count(F.lit(1)).alias("n"))
     m = account_master(bank, ["acid", "name"])
@@ -464,7 +464,7 @@ def repeat_withdrawals(bank, as_of, days: int = 20) -> DataFrame:
     rows = ledger(
         bank,
         ["acid", "dot", "txnamt"],
-        (F.col("dot") >= days_before(as_of, days)) & (code("txntype") == CASH_WITHDRAWAL),
+        in_period(bank, days_before(as_of, days)) & (code("txntype") == CASH_WITHDRAWAL),
     )
     per_day = (
         rows.groupBy("acid", F.col("dot").cast("date").alias("day"))
@@ -486,7 +486,7 @@ def all_txn_types(bank, as_of, days: int = 10) -> DataFrame:
     """Accounts that used every transaction type seen bank-wide in the last ``days`` days, with the
     total amount of all their rows in that window."""
     t = code("txntype")
-    rows = ledger(bank, ["acid", "txntype", "txnamt"], F.col("dot") >= days_before(as_of, days))
+    rows = ledger(bank, ["acid", "txntype", "txnamt"], in_period(bank, days_before(as_of, days)))
     valid = F.when(t.isin(*TXN_TYPES), t)
     seen = rows.agg(F.count_distinct(valid).alias("types")).scalar()
     per_acct = (
@@ -514,7 +514,7 @@ HAVING count(DISTINCT CASE WHEN upper(rtrim(w.txntype)) IN ('CW', 'CD', 'CQD')
 def manager_txns(bank, as_of, desgn: str = "Manager") -> DataFrame:
     """Number of today's transactions entered by users with designation ``desgn``."""
     staff = bank.users.filter(code("desgn") == code(F.lit(desgn))).select("uid")
-    rows = ledger(bank, ["uid"], _today(as_of))
+    rows = ledger(bank, ["uid"], _today(bank, as_of))
     return rows.join(staff, "uid", "left_semi").agg(F.count(F.lit(1)).alias("txn_count"))
 
 
@@ -527,7 +527,7 @@ WHERE {TODAY_SQL}
 # --- q16, q17 --------------------------------------------------------------------------------------
 
 def _home_branch_counts(bank, as_of, days: int) -> DataFrame:
-    rows = ledger(bank, ["acid"], F.col("dot") >= days_before(as_of, days))
+    rows = ledger(bank, ["acid"], in_period(bank, days_before(as_of, days)))
     per_acct = rows.groupBy("acid").agg(F.count(F.lit(1)).alias("n"))
     m = account_master(bank, ["acid", "brid"]).select("acid", code("brid").alias("brid"))
     branches = bank.branches.select(code("brid").alias("brid"), "rid")
@@ -617,7 +617,7 @@ def soon_inactive(bank, as_of, months: int = 12) -> DataFrame:
     date) lies exactly ``months - 1`` month boundaries back, so they reach ``months`` idle months
     next month."""
     last = (
-        bank.txns.filter(F.col("dot") <= as_timestamp(as_of))
+        bank.txns.filter(in_period(bank, hi=as_of, hi_inclusive=True))
         .groupBy("acid")
         .agg(F.max("dot").alias("_last"))
     )
@@ -648,7 +648,7 @@ FROM x WHERE last_active IS NOT NULL
 
 def top_user_today(bank, as_of) -> DataFrame:
     """The user who entered the most transactions on ``as_of``'s date (ties: smallest uid)."""
-    rows = ledger(bank, ["uid"], _today(as_of) & F.col("uid").isNotNull())
+    rows = ledger(bank, ["uid"], _today(bank, as_of) & F.col("uid").isNotNull())
     counts = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("txn_count"))
     return counts.orderBy(F.desc("txn_count"), F.asc("uid")).limit(1)
 
@@ -660,7 +660,7 @@ GROUP BY uid ORDER BY txn_count DESC, uid LIMIT 1""")
 
 
 def _branch_days(bank, brid: str, as_of, extra=None) -> DataFrame:
-    cond = (F.col("dot") >= add_months(as_of, -1)) & (code("brid") == code(F.lit(brid)))
+    cond = in_period(bank, add_months(as_of, -1)) & (code("brid") == code(F.lit(brid)))
     if extra is not None:
         cond = cond & extra
     return ledger(bank, ["dot", "txnamt"], cond).withColumn("day", F.col("dot").cast("date"))
@@ -716,7 +716,11 @@ def _away(bank, same_region: bool) -> DataFrame:
     m = account_master(bank, ["acid", "brid", "name"]).select(
         "acid", code("brid").alias("home_brid"), "name"
     )
-    rows = _normalised_txn(ledger(bank, TXN_COLUMNS, F.col("acid").isNotNull() & F.col("brid").isNotNull()))
+    # Copies are identical rows and every step is row-wise, so the per-tno de-duplication runs
+    # last, over the few qualifying rows instead of the whole ledger.
+    rows = _normalised_txn(
+        bank.txns.filter(F.col("acid").isNotNull() & F.col("brid").isNotNull()).select(*TXN_COLUMNS)
+    )
     joined = (
         rows.join(m, "acid")
         .filter(F.col("brid") != F.col("home_brid"))
@@ -726,7 +730,7 @@ def _away(bank, same_region: bool) -> DataFrame:
     region = (F.col("txn_rid") == F.col("home_rid")) if same_region else (
         F.col("txn_rid") != F.col("home_rid")
     )
-    return joined.filter(region).select(*TXN_COLUMNS, "home_brid", "name")
+    return joined.filter(region).select(*TXN_COLUMNS, "home_brid", "name").distinct()
 
 
 def away_same_region(bank) -> DataFrame:
@@ -758,7 +762,7 @@ def average_amount(bank, brid: str, day) -> DataFrame:
     rows = ledger(
         bank,
         ["txntype", "txnamt"],
-        (F.col("dot") >= day_start(day)) & (F.col("dot") < next_day(day)) & (code("brid") == code(F.lit(brid))),
+        in_period(bank, day_start(day), next_day(day)) & (code("brid") == code(F.lit(brid))),
     )
     agg = rows.groupBy(code("txntype").alias("txntype")).agg(
         F.sum("txnamt").alias("_s"), F.count("txnamt").alias("_n")

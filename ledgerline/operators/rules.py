@@ -112,11 +112,13 @@ def inactive_account_txns(bank) -> DataFrame:
     """Transactions on accounts that are not open: closed, inoperative, unknown status or unknown
     account; ``status`` is the master's normalised status (null when there is none)."""
     status = account_master(bank, ["acid", "status"]).select("acid", code("status").alias("status"))
-    rows = ledger(bank, ["acid"])
+    # Row-wise up to the end, so copies are collapsed after the filter, over flagged rows only.
     return (
-        rows.join(status, "acid", "left")
+        bank.txns.select("tno", "acid")
+        .join(status, "acid", "left")
         .filter(F.col("status").isNull() | (F.col("status") != OPEN))
         .select("tno", "acid", "status")
+        .distinct()
     )
 
 

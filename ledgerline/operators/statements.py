@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import add_months, code, month_start, signed_amount
+from ledgerline.functions.dates import in_period
 from ledgerline.operators.base import account_master, ledger
 from ledgerline.operators.oracle_sql import with_base
 from ledgerline.operators.rules import DEFAULT_MINIMUMS, minimum_for
@@ -30,19 +31,19 @@ def period_bounds(as_of):
     return add_months(end, -1), end
 
 
-def _kept_condition(start):
+def _kept_condition(bank, start):
     return (
         code("txntype").isin(*TXN_TYPES)
         & F.col("acid").isNotNull()
         & F.col("dot").isNotNull()
         & F.col("txnamt").isNotNull()
-        & (F.col("dot") >= start)
+        & in_period(bank, start)
     )
 
 
 def _kept_rows(bank, as_of, acids=None) -> DataFrame:
     start, _ = period_bounds(as_of)
-    cond = _kept_condition(start)
+    cond = _kept_condition(bank, start)
     if acids is not None:
         cond = cond & F.col("acid").isin(list(acids))
     rows = ledger(bank, ["acid", "dot", "txntype", "chqno", "txnamt"], cond)
@@ -65,7 +66,7 @@ def _lines_with_pid(bank, as_of, acids=None) -> DataFrame:
     kept = _kept_rows(bank, as_of, acids)
     opening = _openings(bank, kept, acids).select("acid", "pid", "opening_balance")
     period = kept.filter(F.col("dot") < end).join(opening, "acid")
-    probe = bank.txns.filter(_kept_condition(period_bounds(as_of)[0]) & (F.col("dot") < end))
+    probe = bank.txns.filter(_kept_condition(bank, period_bounds(as_of)[0]) & (F.col("dot") < end))
     heavy = heavy_keys(probe, "acid", max_group_rows(bank.spark))
     lines = ordered_running(
         period,

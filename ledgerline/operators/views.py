@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import add_months, code, month_start
+from ledgerline.functions.dates import in_period
 from ledgerline.functions.codes import text_key
 from ledgerline.operators.base import account_master, ledger
 from ledgerline.operators.oracle_sql import with_base
@@ -76,7 +77,7 @@ def month_type_account_totals(bank, as_of) -> DataFrame:
     start = month_start(as_of)
     end = add_months(start, 1)
     rows = ledger(
-        bank, ["txntype", "acid", "txnamt"], (F.col("dot") >= start) & (F.col("dot") < end)
+        bank, ["txntype", "acid", "txnamt"], in_period(bank, start, end)
     )
     return rows.groupBy(code("txntype").alias("txntype"), "acid").agg(
         F.sum("txnamt").cast(TOTAL).alias("total")

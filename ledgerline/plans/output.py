@@ -18,7 +18,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 class Snapshot:
-    """A new snapshot directory of one job run; ``save`` writes a table and reads it back."""
+    """A new snapshot directory of one job run; ``save`` writes ``<name>.parquet`` and reads it back.
+
+    Tables are named like the bank's, so a snapshot holding bank tables can be opened again with
+    :func:`ledgerline.load_bank`."""
 
     def __init__(self, spark: SparkSession, job: str, out: str | None = None):
         self.spark = spark
@@ -32,7 +35,7 @@ class Snapshot:
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
     ) -> DataFrame:
-        path = write_table(df, f"{self.path}/{name}", partition_by, sort_within)
+        path = write_table(df, f"{self.path}/{name}.parquet", partition_by, sort_within)
         self.tables[name] = path
         reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read
         back = reader.parquet(path)

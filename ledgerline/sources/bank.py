@@ -10,11 +10,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions.codes import code
 from ledgerline.schema import CODE_COLUMNS, TABLES
 
+# Ledger-shaped tables may be stored in txn_month directories (first day of dot's month).
+MONTH_PARTITIONED = frozenset({"txns", "txn_batch"})
+
 
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from the declared schema."""
@@ -67,10 +70,17 @@ class Bank:
         other._frames[name] = df
         return other
 
+    @property
+    def month_partitioned(self) -> bool:
+        """Whether the ledger is stored in ``txn_month`` directories."""
+        return "txn_month" in self.txns.columns
+
     def _read(self, name: str) -> DataFrame:
         declared = TABLES[name]
         loc = self.location(name)
         stored = self.spark.read.parquet(loc).schema  # footer only; no data is read
+        if name in MONTH_PARTITIONED and "txn_month" in stored.fieldNames():
+            declared = StructType(declared.fields + [StructField("txn_month", DateType(), True)])
         if _shape(stored) != _shape(declared):
             raise SchemaMismatch(
                 f"{loc}: stored columns {stored.simpleString()} differ from the declared "

@@ -43,13 +43,24 @@ def test_write_snapshot_round_trip(spark, sf_dir, duck_sf, scratch):
         "SELECT *, CAST(date_trunc('month', dot) AS DATE) AS txn_month FROM (SELECT DISTINCT * FROM txns) "
         "WHERE txnamt IS NULL OR txnamt <= 50000",
     )
-    high = spark.read.parquet(f"{out}/high_value_txns")
+    high = spark.read.parquet(f"{out}/high_value_txns.parquet")
     assert high.filter(F.col("txnamt") <= 50000).count() == 0
-    accounts = spark.read.parquet(f"{out}/accounts")
+    accounts = spark.read.parquet(f"{out}/accounts.parquet")
     assert accounts.count() == duck_sf.execute("SELECT count(*) FROM accounts").fetchall()[0][0]
-    # Date-bounded reads of the written ledger prune month directories.
-    plan = ledger_part.filter(F.col("txn_month") == dt.date(2024, 1, 1))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    # The snapshot opens as a bank; date-bounded questions prune month directories there and give
+    # the same answers as on the source tables.
+    from ledgerline.operators import questions as q
+
+    snap_bank = load_bank(spark, out)
+    assert snap_bank.month_partitioned
+    df = q.recent_deposits(snap_bank, "2024-01-31 18:00:00")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_month" in plan and "txn_month#" in plan
+    high_value = F.coalesce(F.col("txnamt") > 50000, F.lit(False))
+    source = load_bank(spark, sf_dir).with_table(
+        "txns", spark.read.parquet(f"{sf_dir}/txns.parquet").filter(~high_value)
+    )
+    assert rows_of(df) == rows_of(q.recent_deposits(source, "2024-01-31 18:00:00"))
 
 
 def test_restrict_delete_blocks_products_with_accounts(spark, sf_dir, duck_sf, scratch):
@@ -63,7 +74,7 @@ def test_restrict_delete_blocks_products_with_accounts(spark, sf_dir, duck_sf, s
         ).fetchall()[0]
         want[code] = ("BLOCKED", held) if held else (("DELETED" if listed else "ABSENT"), 0)
     assert got == want
-    remaining = {row.pid.rstrip().upper() for row in spark.read.parquet(f"{out}/products").collect()}
+    remaining = {row.pid.rstrip().upper() for row in spark.read.parquet(f"{out}/products.parquet").collect()}
     deleted = {code for code, (outcome, _) in want.items() if outcome == "DELETED"}
     assert not (remaining & deleted) and "SB" in remaining
 

@@ -188,11 +188,11 @@ def test_monthly_run_closing_identity(spark, sf_dir, duck_sf, scratch):
     out = f"{scratch}/monthly"
     summary = jp.monthly_statement_run(spark, sf_dir, out=out)
     assert_same_rows(summary, duck_sf, st.STATEMENT_SUMMARY_SQL)
-    lines = spark.read.parquet(f"{out}/statement_lines")
+    lines = spark.read.parquet(f"{out}/statement_lines.parquet")
     assert_same_rows(lines, duck_sf, st.STATEMENT_LINES_SQL)
-    below = spark.read.parquet(f"{out}/below_minimum_dates")
+    below = spark.read.parquet(f"{out}/below_minimum_dates.parquet")
     assert_same_rows(below, duck_sf, st.BELOW_MINIMUM_DATES_SQL)
-    text = spark.read.parquet(f"{out}/statement_text")
+    text = spark.read.parquet(f"{out}/statement_text.parquet")
     pages = {(r.acid, r.pages) for r in text.select("acid", "pages").distinct().collect()}
     assert {a for a, _ in pages} == {r.acid for r in summary.select("acid").collect()}
     assert text.groupBy("acid").agg(F.count("*").alias("n"), F.max("pages").alias("p")).filter("n != p").count() == 0
@@ -205,6 +205,6 @@ def test_daily_posting_conserves_rows(spark, sf_dir, scratch):
     assert posted.count() == batch_rows
     assert posted.filter(F.col("tno").isNull()).count() == 0
     accepted = posted.filter(F.col("verdict") == "ACCEPTED").count()
-    written = spark.read.parquet(f"{out}/txns").count() + spark.read.parquet(f"{out}/high_value_txns").count()
+    written = spark.read.parquet(f"{out}/txns.parquet").count() + spark.read.parquet(f"{out}/high_value_txns.parquet").count()
     assert accepted == written
-    assert spark.read.parquet(f"{out}/rejected").count() == batch_rows - accepted
+    assert spark.read.parquet(f"{out}/rejected.parquet").count() == batch_rows - accepted
