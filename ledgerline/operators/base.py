@@ -39,6 +39,15 @@ def ledger(bank, cols: Sequence[str] | None = None, where: Column | None = None)
     return distinct_rows(bank.txns, "tno", cols or TXN_COLUMNS, where)
 
 
+def ledger_for(bank, keys: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Ledger rows of the ``tno`` values listed in ``keys`` only.  The semi-join shuffles the
+    ledger by ``tno``, which already co-locates copies, so the de-duplication after it needs no
+    further exchange and handles only the requested transactions."""
+    wanted = keys.select("tno").filter(F.col("tno").isNotNull()).distinct()
+    rows = bank.txns.join(wanted, "tno", "left_semi")
+    return rows.select(*_cols(cols or TXN_COLUMNS, "tno", TXN_COLUMNS)).distinct()
+
+
 def single_version(df: DataFrame, key: str) -> DataFrame:
     """Exact copies collapsed; keys that still have several different rows are dropped."""
     w = Window.partitionBy(key)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import as_timestamp, code, signed_amount
 from ledgerline.functions.dates import month_start
-from ledgerline.operators.base import account_master, ledger
+from ledgerline.operators.base import account_master, ledger, ledger_for
 from ledgerline.operators.oracle_sql import with_base
 from ledgerline.operators.skew import heavy_keys, hour_chunk, max_group_rows, ordered_running
 from ledgerline.schema import (
@@ -155,7 +155,7 @@ def tellers(bank) -> DataFrame:
 def excessive_amendments(bank, pct: int = 10) -> DataFrame:
     """Amount changes by tellers moving a transaction's amount by more than ``pct`` percent
     (compared in exact decimals; exactly ``pct`` percent is allowed)."""
-    old = ledger(bank, ["txnamt"]).withColumnRenamed("txnamt", "old_amt")
+    old = ledger_for(bank, bank.txn_amendments, ["txnamt"]).withColumnRenamed("txnamt", "old_amt")
     changes = bank.txn_amendments.select("change_id", "tno", "uid", F.col("txnamt").alias("new_amt"))
     return (
         changes.join(tellers(bank), "uid", "left_semi")
