@@ -840,3 +840,46 @@ UNION ALL SELECT 'PRODUCT', pid, NULL, NULL, count(*) FROM o GROUP BY pid
 UNION ALL SELECT 'MONTH', NULL, year, month, count(*) FROM o GROUP BY year, month
 UNION ALL SELECT 'TOTAL', NULL, NULL, NULL, count(*) FROM o""")
 
+
+
+# --- daily cash flow ------------------------------------------------------------------------------
+
+def branch_daily_cash_flow(bank, start=None, end=None) -> DataFrame:
+    """Per transacting branch and calendar day: cash deposits, cash withdrawals and cheque deposits
+    (count and total each) and the net inflow, over valid ledger rows with a date and an amount.
+    ``start``/``end`` optionally bound the days (inclusive)."""
+    t = code("txntype")
+    cond = t.isin(*TXN_TYPES) & F.col("dot").isNotNull() & F.col("txnamt").isNotNull()
+    if start is not None or end is not None:
+        cond = cond & in_period(
+            bank, None if start is None else day_start(start), None if end is None else next_day(end)
+        )
+    rows = ledger(bank, ["brid", "dot", "txntype", "txnamt"], cond).withColumn("_t", code("txntype"))
+
+    def total(kind):
+        return F.sum(F.when(F.col("_t") == kind, F.col("txnamt"))).cast(TOTAL)
+
+    def count(kind):
+        return F.count(F.when(F.col("_t") == kind, True))
+
+    flows = rows.groupBy(code("brid").alias("brid"), F.col("dot").cast("date").alias("day")).agg(
+        count(CASH_DEPOSIT).alias("cd_count"), F.coalesce(total(CASH_DEPOSIT), F.lit(0)).cast(TOTAL).alias("cd_total"),
+        count(CASH_WITHDRAWAL).alias("cw_count"), F.coalesce(total(CASH_WITHDRAWAL), F.lit(0)).cast(TOTAL).alias("cw_total"),
+        count(CHEQUE_DEPOSIT).alias("cqd_count"), F.coalesce(total(CHEQUE_DEPOSIT), F.lit(0)).cast(TOTAL).alias("cqd_total"),
+    )
+    return flows.withColumn(
+        "net_inflow", (F.col("cd_total") + F.col("cqd_total") - F.col("cw_total")).cast(TOTAL)
+    )
+
+
+BRANCH_DAILY_CASH_FLOW_SQL = with_base("""
+, v AS (SELECT upper(rtrim(brid)) AS brid, CAST(dot AS DATE) AS day, upper(rtrim(txntype)) AS t, txnamt
+        FROM ledger WHERE upper(rtrim(txntype)) IN ('CD', 'CW', 'CQD') AND dot IS NOT NULL
+        AND txnamt IS NOT NULL)
+SELECT brid, day,
+       count(CASE WHEN t = 'CD' THEN 1 END) AS cd_count, coalesce(sum(CASE WHEN t = 'CD' THEN txnamt END), 0) AS cd_total,
+       count(CASE WHEN t = 'CW' THEN 1 END) AS cw_count, coalesce(sum(CASE WHEN t = 'CW' THEN txnamt END), 0) AS cw_total,
+       count(CASE WHEN t = 'CQD' THEN 1 END) AS cqd_count, coalesce(sum(CASE WHEN t = 'CQD' THEN txnamt END), 0) AS cqd_total,
+       coalesce(sum(CASE WHEN t = 'CD' THEN txnamt END), 0) + coalesce(sum(CASE WHEN t = 'CQD' THEN txnamt END), 0)
+         - coalesce(sum(CASE WHEN t = 'CW' THEN txnamt END), 0) AS net_inflow
+FROM v GROUP BY brid, day""")

@@ -72,6 +72,10 @@ CASES = {
     "accounts_total": (jq.accounts_total, q.ACCOUNTS_TOTAL_SQL, "accounts bigint"),
     "account_counts_all_levels": (jq.account_counts_all_levels, q.ACCOUNT_COUNTS_ALL_LEVELS_SQL,
                                   "level string, pid string, year int, month int, accounts bigint"),
+    "branch_daily_cash_flow": (jq.branch_daily_cash_flow, q.BRANCH_DAILY_CASH_FLOW_SQL,
+                               "brid string, day date, cd_count bigint, cd_total decimal(38,4), "
+                               "cw_count bigint, cw_total decimal(38,4), cqd_count bigint, "
+                               "cqd_total decimal(38,4), net_inflow decimal(38,4)"),
 }
 
 
