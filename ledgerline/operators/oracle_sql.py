@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL kept beside each query as an independent check.
+"""Building blocks of the SQL restatements kept beside each query as an independent check.
 
 Each ``*_SQL`` constant in the operator modules is a complete DuckDB query over views named like the
 bank tables.  The common table expressions below restate the ledger and the account master.

@@ -11,7 +11,7 @@ from ledgerline.plans.output import Snapshot, ensure_checkpoint_dir
 from ledgerline.plans.params import bank_job
 from ledgerline.schema import TABLES
 
-REFERENCE_TABLES = ("regions", "branches", "products", "users")
+DIMENSION_TABLES = ("regions", "branches", "products", "users")
 from ledgerline.sources.bank import load_bank
 
 update_amounts = bank_job(c.update_amounts)
@@ -38,14 +38,14 @@ def append_txns(spark: SparkSession, path: str, out: str | None = None) -> DataF
 
 def write_snapshot(spark: SparkSession, path: str, threshold: int = 50000, out: str | None = None) -> DataFrame:
     """Persist the ledger by month (``txn_month`` directories, so date-bounded reads prune), the
-    high-value rows and the account balances into a new snapshot, with the reference tables beside
+    high-value rows and the account balances into a new snapshot, with the dimension tables beside
     them so the snapshot opens as a bank again; return the ledger part."""
     bank = load_bank(spark, path)
     high, remaining = route_high_value(bank, threshold, rows=c.with_txn_month(ledger(bank)))
     snap = Snapshot(spark, "write_snapshot", out)
     snap.save("high_value_txns", high)
     snap.save("accounts", bank.accounts)
-    for name in REFERENCE_TABLES:
+    for name in DIMENSION_TABLES:
         snap.save(name, bank.table(name))
     return snap.save("txns", remaining, partition_by=["txn_month"], sort_within=["tno"])
 
