@@ -50,21 +50,24 @@ def _kept_rows(bank, as_of, acids=None) -> DataFrame:
     return rows.withColumn("txntype", code("txntype")).withColumn("_signed", signed_amount())
 
 
-def _openings(bank, kept: DataFrame, acids=None) -> DataFrame:
-    """Per master account: stored cbal and the opening balance of the period."""
+def _openings(bank, kept: DataFrame, acids=None, opening: str = "stored") -> DataFrame:
+    """Per master account: stored cbal and the opening balance of the period (``opening='zero'``
+    starts every statement from zero, as a blank statement form does)."""
     later = kept.groupBy("acid").agg(F.sum("_signed").alias("_since_start"))
     m = account_master(bank, ["acid", "pid", "brid", "name", "cbal"])
     if acids is not None:
         m = m.filter(F.col("acid").isin(list(acids)))
-    return m.join(later, "acid", "left").withColumn(
-        "opening_balance", (F.col("cbal") - F.coalesce(F.col("_since_start"), F.lit(0))).cast(TOTAL)
-    ).drop("_since_start")
+    value = (
+        F.lit(0) if opening == "zero"
+        else F.col("cbal") - F.coalesce(F.col("_since_start"), F.lit(0))
+    )
+    return m.join(later, "acid", "left").withColumn("opening_balance", value.cast(TOTAL)).drop("_since_start")
 
 
-def _lines_with_pid(bank, as_of, acids=None) -> DataFrame:
+def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFrame:
     _, end = period_bounds(as_of)
     kept = _kept_rows(bank, as_of, acids)
-    opening = _openings(bank, kept, acids).select("acid", "pid", "opening_balance")
+    opening = _openings(bank, kept, acids, opening).select("acid", "pid", "opening_balance")
     period = kept.filter(F.col("dot") < end).join(opening, "acid")
     probe = bank.txns.filter(_kept_condition(bank, period_bounds(as_of)[0]) & (F.col("dot") < end))
     heavy = heavy_keys(probe, "acid", max_group_rows(bank.spark))
@@ -90,9 +93,12 @@ def _lines_with_pid(bank, as_of, acids=None) -> DataFrame:
     )
 
 
-def statement_lines(bank, as_of, acids=None) -> DataFrame:
-    """Numbered previous-month lines of every account (or of ``acids``) with the running balance."""
-    return _lines_with_pid(bank, as_of, acids).select(
+def statement_lines(bank, as_of, acids=None, opening: str = "stored") -> DataFrame:
+    """Numbered previous-month lines of every account (or of ``acids``) with the running balance,
+    starting from the period's opening balance (``opening='zero'`` starts from zero)."""
+    if opening not in ("stored", "zero"):
+        raise ValueError("opening must be 'stored' or 'zero'")
+    return _lines_with_pid(bank, as_of, acids, opening).select(
         "acid", "line_no", "dot", "txntype", "chqno", "txnamt", "running_balance"
     )
 
