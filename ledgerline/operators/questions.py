@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import (
     add_months,
-    as_timestamp,
     code,
     days_before,
     month_distance,

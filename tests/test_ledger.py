@@ -15,7 +15,7 @@ from ledgerline.plans import ledger as jl
 from ledgerline.plans import pipelines as jp
 from ledgerline.schema import TABLES
 from ledgerline.sources.bank import load_bank
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 
 
 def test_validate_matches_sql(spark, sf_dir, duck_sf):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators import changes as c
 from ledgerline.operators import loans as lo
