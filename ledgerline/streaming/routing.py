@@ -9,6 +9,7 @@ checkpoint neither loses nor duplicates rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,9 @@ SINKS = ("LEDGER", "HIGH_VALUE", "REJECTED")
 
 def routed(stream: DataFrame, bank, threshold: int = 50000, retention: str = "45 days") -> DataFrame:
     """The stream with ``violations`` and ``sink`` per distinct ``tno``."""
-    opened = open_accounts(bank).withColumn("_open", F.lit(True))  # static side of the join
+    # Static side, computed once and kept (memory, then disk) for every micro-batch instead of
+    # re-deriving the account master per batch.
+    opened = open_accounts(bank).withColumn("_open", F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
     distinct = (
         stream.withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", retention)
