@@ -400,7 +400,7 @@ def rising_trend(bank, as_of) -> DataFrame:
     active months are aggregated; sum(x) and sum(x^2) over all K months come in closed form."""
     kept = in_period(bank, hi=as_of, hi_inclusive=True)
     monthly = _product_month_counts(bank, kept)
-    first = ledger(bank, ["dot"], kept).agg(F.min(month_index("dot")).alias("m0"))
+    first = bank.txns.filter(kept).agg(F.min(month_index("dot")).alias("m0"))  # copies cannot move a minimum
     m0 = first.scalar()
     last = month_index(as_of)
     per_product = monthly.groupBy("pid").agg(

@@ -515,9 +515,16 @@ HIGH_VALUE_SQL = with_base("SELECT * FROM ledger WHERE txnamt > 50000")
 
 # --- r18, r19 --------------------------------------------------------------------------------------
 
-def count_penalties(bank, free: int = 5, fee: int = 50) -> DataFrame:
+def penalty_rows(bank) -> DataFrame:
+    """Ledger rows with an account and a date: the common input of both penalty rules, so a job
+    computing both de-duplicates the ledger once."""
+    return ledger(bank, ["acid", "dot", "txntype", "txnamt"], F.col("acid").isNotNull() & F.col("dot").isNotNull())
+
+
+def count_penalties(bank, free: int = 5, fee: int = 50, rows: DataFrame | None = None) -> DataFrame:
     """``fee`` for each transaction after the ``free``-th of an account in a calendar month."""
-    rows = ledger(bank, ["acid", "dot"], F.col("acid").isNotNull() & F.col("dot").isNotNull())
+    if rows is None:
+        rows = ledger(bank, ["acid", "dot"], F.col("acid").isNotNull() & F.col("dot").isNotNull())
     counts = rows.groupBy("acid", month_start("dot").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count")
     )
@@ -539,7 +546,7 @@ def withdrawal_penalty(total: Column, limit: int = 50000, pct: int = 1) -> Colum
     return F.when(excess > 0, F.round(excess * F.lit(pct) / F.lit(100), 2)).cast(PENALTY)
 
 
-def withdrawal_penalties(bank, limit: int = 50000, pct: int = 1) -> DataFrame:
+def withdrawal_penalties(bank, limit: int = 50000, pct: int = 1, rows: DataFrame | None = None) -> DataFrame:
     """``pct`` percent of each account's daily cash-withdrawal total above ``limit``."""
     cond = (
         (code("txntype") == CASH_WITHDRAWAL)
@@ -547,7 +554,7 @@ def withdrawal_penalties(bank, limit: int = 50000, pct: int = 1) -> DataFrame:
         & F.col("dot").isNotNull()
         & F.col("txnamt").isNotNull()
     )
-    rows = ledger(bank, ["acid", "dot", "txnamt"], cond)
+    rows = ledger(bank, ["acid", "dot", "txnamt"], cond) if rows is None else rows.filter(cond)
     totals = rows.groupBy("acid", F.col("dot").cast("date").alias("day")).agg(
         F.sum("txnamt").cast(TOTAL).alias("cw_total")
     )
