@@ -26,17 +26,26 @@ def _cols(cols: Sequence[str] | None, key: str, all_cols: Sequence[str]) -> list
 
 
 def distinct_rows(
-    df: DataFrame, key: str, cols: Sequence[str] | None = None, where: Column | None = None
+    df: DataFrame,
+    key: str,
+    cols: Sequence[str] | None = None,
+    where: Column | None = None,
+    already_unique: bool = False,
 ) -> DataFrame:
-    """One row per ``key`` of a table whose repeated keys are exact copies."""
+    """One row per ``key`` of a table whose repeated keys are exact copies (``already_unique``
+    skips the de-duplication for a table known to hold one row per key)."""
     if where is not None:
         df = df.filter(where)
-    return df.select(*_cols(cols, key, df.columns)).distinct()
+    df = df.select(*_cols(cols, key, df.columns))
+    return df if already_unique else df.distinct()
 
 
 def ledger(bank, cols: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
-    """The ledger (``txns``, one row per ``tno``), optionally filtered and projected first."""
-    return distinct_rows(bank.txns, "tno", cols or TXN_COLUMNS, where)
+    """The ledger (``txns``, one row per ``tno``), optionally filtered and projected first.  On a
+    snapshot whose ledger is recorded as de-duplicated, no shuffle is needed at all."""
+    return distinct_rows(
+        bank.txns, "tno", cols or TXN_COLUMNS, where, getattr(bank, "unique_tno", False)
+    )
 
 
 def ledger_for(bank, keys: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -47,7 +47,9 @@ def write_snapshot(spark: SparkSession, path: str, threshold: int = 50000, out:
     snap.save("accounts", bank.accounts)
     for name in DIMENSION_TABLES:
         snap.save(name, bank.table(name))
-    return snap.save("txns", remaining, partition_by=["txn_month"], sort_within=["tno"])
+    ledger_part = snap.save("txns", remaining, partition_by=["txn_month"], sort_within=["tno"])
+    snap.record(unique_tno="true")  # later jobs over this snapshot skip the de-duplication
+    return ledger_part
 
 
 __all__ = ["append_txns", "delete_amended", "scan_bank", "update_amounts", "write_snapshot"]

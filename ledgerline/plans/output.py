@@ -40,3 +40,10 @@ class Snapshot:
         reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read
         back = reader.parquet(path)
         return back.select(*df.columns)
+
+    def record(self, **facts: str) -> None:
+        """Write facts about the snapshot (``_properties.parquet``) for later readers."""
+        rows = sorted(facts.items())
+        self.spark.createDataFrame(rows, "key string, value string").coalesce(1).write.parquet(
+            f"{self.path}/_properties.parquet"
+        )

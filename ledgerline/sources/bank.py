@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -54,6 +55,7 @@ class Bank:
         self.normalise = normalise
         self._locations = dict(locations or {})
         self._frames: dict[str, DataFrame] = {}
+        self._frames_replaced: set[str] = set()
 
     def location(self, name: str) -> str:
         return self._locations.get(name, f"{self.path}/{name}.parquet")
@@ -68,8 +70,27 @@ class Bank:
         other = Bank(self.spark, self.path, self.normalise, self._locations)
         other._frames = dict(self._frames)
         other._frames[name] = df
+        other._frames_replaced = self._frames_replaced | {name}
         return other
 
+    @cached_property
+    def properties(self) -> dict[str, str]:
+        """Facts a writer recorded about this snapshot (``_properties.parquet``: key, value), e.g.
+        ``unique_tno`` when the ledger already holds one row per transaction."""
+        try:
+            rows = self.spark.read.parquet(f"{self.path}/_properties.parquet").collect()
+        except AnalysisException:
+            return {}
+        return {row["key"]: row["value"] for row in rows}  # a handful of rows
+
+    @property
+    def unique_tno(self) -> bool:
+        """Whether ``txns`` is known to hold one row per ``tno`` (no de-duplication needed).  Only
+        snapshots written by this library (ledger in ``txn_month`` directories) carry the fact."""
+        if "txns" in self._frames_replaced or not self.month_partitioned:
+            return False
+        return self.properties.get("unique_tno") == "true"
+
     @property
     def month_partitioned(self) -> bool:
         """Whether the ledger is stored in ``txn_month`` directories."""

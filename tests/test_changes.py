@@ -52,10 +52,12 @@ def test_write_snapshot_round_trip(spark, sf_dir, duck_sf, scratch):
     from ledgerline.operators import questions as q
 
     snap_bank = load_bank(spark, out)
-    assert snap_bank.month_partitioned
+    assert snap_bank.month_partitioned and snap_bank.unique_tno
+    assert not load_bank(spark, sf_dir).unique_tno
     df = q.recent_deposits(snap_bank, "2024-01-31 18:00:00")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(txn_month" in plan and "txn_month#" in plan
+    assert plan.count("Exchange") == 1  # only the branch aggregate; no de-duplication shuffle
     high_value = F.coalesce(F.col("txnamt") > 50000, F.lit(False))
     source = load_bank(spark, sf_dir).with_table(
         "txns", spark.read.parquet(f"{sf_dir}/txns.parquet").filter(~high_value)
