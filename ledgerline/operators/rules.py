@@ -257,38 +257,56 @@ WHERE txntype IS NOT NULL AND upper(rtrim(txntype)) NOT IN ('CW', 'CD', 'CQD')""
 
 # --- r09 -------------------------------------------------------------------------------------------
 
+def restrict_delete_keys(
+    spark,
+    parent: DataFrame,
+    parent_key: Column,
+    child: DataFrame,
+    child_key: Column,
+    keys: Sequence,
+) -> tuple[DataFrame, DataFrame]:
+    """Refuse to delete parent keys that child rows still reference; delete the others.
+
+    ``keys`` are the requested keys, already in the form ``parent_key`` and ``child_key`` produce
+    (for codes: trimmed and upper-cased).  Returns ``(outcomes, remaining_parent)``: per requested
+    key 'BLOCKED' (with the number of referencing child rows), 'DELETED' or 'ABSENT'.  Each key is
+    judged alone.  The request list is small and given by the caller, so it is a literal table."""
+    wanted = sorted(set(keys))
+    requested = spark.createDataFrame([(k,) for k in wanted], ["key"])
+    kind = requested.schema["key"].dataType
+    held = (
+        child.select(child_key.cast(kind).alias("key"))
+        .filter(F.col("key").isin(wanted))
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("held"))
+    )
+    listed = (
+        parent.select(parent_key.cast(kind).alias("key")).filter(F.col("key").isin(wanted)).distinct()
+        .withColumn("listed", F.lit(True))
+    )
+    outcomes = requested.join(held, "key", "left").join(listed, "key", "left").select(
+        "key",
+        F.when(F.col("held") > 0, "BLOCKED").when(F.col("listed"), "DELETED").otherwise("ABSENT").alias("outcome"),
+        F.coalesce(F.col("held"), F.lit(0)).cast("long").alias("references"),
+    )
+    deleted = outcomes.filter(F.col("outcome") == "DELETED").select(F.col("key").alias("_deleted"))
+    remaining = parent.join(deleted, parent_key.cast(kind) == deleted["_deleted"], "left_anti")
+    return outcomes, remaining
+
+
 def restrict_delete(bank, pids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Refuse to delete products that still have accounts; delete the others.
 
     Returns ``(outcomes, remaining_products)``: one outcome per requested code ('BLOCKED' with the
     number of accounts, 'DELETED', or 'ABSENT'), and the products table without deleted codes.
-    Each code is judged alone."""
-    spark = bank.spark
-    wanted = sorted({p.rstrip().upper() for p in pids})
-    requested = spark.createDataFrame([(p,) for p in wanted], "pid string")
-    held = (
-        bank.accounts.select(code("pid").alias("pid"))
-        .filter(F.col("pid").isin(wanted))
-        .groupBy("pid")
-        .agg(F.count(F.lit(1)).alias("held"))
+    Codes compare trimmed and upper-cased, in accounts too."""
+    codes = [p.rstrip().upper() for p in pids]
+    outcomes, remaining = restrict_delete_keys(
+        bank.spark, bank.products, code(bank.products["pid"]), bank.accounts, code(bank.accounts["pid"]), codes
     )
-    listed = bank.products.select(code("pid").alias("pid")).filter(F.col("pid").isin(wanted)).distinct()
-    listed = listed.withColumn("listed", F.lit(True))
-    outcomes = (
-        requested.join(held, "pid", "left")
-        .join(listed, "pid", "left")
-        .select(
-            "pid",
-            F.when(F.col("held") > 0, "BLOCKED")
-            .when(F.col("listed"), "DELETED")
-            .otherwise("ABSENT")
-            .alias("outcome"),
-            F.coalesce(F.col("held"), F.lit(0)).cast("long").alias("accounts"),
-        )
-    )
-    deleted = outcomes.filter(F.col("outcome") == "DELETED").select("pid")
-    remaining = bank.products.join(deleted, code(bank.products["pid"]) == deleted["pid"], "left_anti")
-    return outcomes, remaining
+    return outcomes.select(
+        F.col("key").alias("pid"), "outcome", F.col("references").alias("accounts")
+    ), remaining
 
 
 RESTRICT_DELETE_SQL = """

@@ -103,3 +103,17 @@ def test_statement_from_zero(spark, scratch):
     stored = st.statement_lines(bank, "2021-03-10 12:00:00").orderBy("line_no").collect()
     # The stored balance is current, so the period opens at 1,400 - 25,000.
     assert [x.running_balance for x in stored] == [D(-13600), D(6400), D(1400)]
+
+
+def test_restrict_delete_of_branches_referenced_by_accounts(spark, scratch):
+    """The same rule for another parent: branches still holding accounts cannot be deleted."""
+    from ledgerline.functions import code
+
+    branches = spark.createDataFrame([("BR1", "Main", 1), ("br2 ", "Spare", 1)], TABLES["branches"])
+    accounts = spark.createDataFrame([_acct(101, 5000)], TABLES["accounts"])
+    outcomes, remaining = r.restrict_delete_keys(
+        spark, branches, code(branches["brid"]), accounts, code(accounts["brid"]), ["BR1", "BR2", "BR9"]
+    )
+    got = {x.key: (x.outcome, x.references) for x in outcomes.collect()}
+    assert got == {"BR1": ("BLOCKED", 1), "BR2": ("DELETED", 0), "BR9": ("ABSENT", 0)}
+    assert [x.brid for x in remaining.collect()] == ["BR1"]
