@@ -882,3 +882,32 @@ SELECT brid, day,
        coalesce(sum(CASE WHEN t = 'CD' THEN txnamt END), 0) + coalesce(sum(CASE WHEN t = 'CQD' THEN txnamt END), 0)
          - coalesce(sum(CASE WHEN t = 'CW' THEN txnamt END), 0) AS net_inflow
 FROM v GROUP BY brid, day""")
+
+
+# --- dormant accounts -----------------------------------------------------------------------------
+
+def dormant_accounts(bank, as_of, months: int = 12) -> DataFrame:
+    """Open accounts idle for ``months`` or more calendar-month boundaries: their last activity
+    (latest transaction up to ``as_of``, else the opening date) lies that far back.  These are the
+    candidates for the inoperative status; ``idle_months`` says how long they have been idle."""
+    last = (
+        bank.txns.filter(in_period(bank, hi=as_of, hi_inclusive=True) & F.col("acid").isNotNull())
+        .groupBy("acid")
+        .agg(F.max("dot").alias("_last"))
+    )
+    m = account_master(bank, ["acid", "name", "brid", "pid", "doo", "status"]).filter(code("status") == OPEN)
+    out = m.join(last, "acid", "left").withColumn("last_active", F.coalesce(F.col("_last"), F.col("doo")))
+    idle = month_distance("last_active", as_of)
+    return out.filter(F.col("last_active").isNotNull() & (idle >= months)).select(
+        "acid", "name", code("brid").alias("brid"), code("pid").alias("pid"), "last_active",
+        idle.cast("int").alias("idle_months"),
+    )
+
+
+DORMANT_ACCOUNTS_SQL = with_base(f"""
+, last AS (SELECT acid, max(dot) AS d FROM ledger WHERE dot <= {AS_OF_SQL} GROUP BY acid),
+x AS (SELECT m.*, coalesce(last.d, m.doo) AS last_active FROM master m
+      LEFT JOIN last ON last.acid = m.acid WHERE upper(rtrim(m.status)) = 'O')
+SELECT acid, name, upper(rtrim(brid)) AS brid, upper(rtrim(pid)) AS pid, last_active,
+       CAST((2024 - year(last_active)) * 12 + 1 - month(last_active) AS INTEGER) AS idle_months
+FROM x WHERE last_active IS NOT NULL AND (2024 - year(last_active)) * 12 + 1 - month(last_active) >= 12""")

@@ -76,6 +76,9 @@ CASES = {
                                "brid string, day date, cd_count bigint, cd_total decimal(38,4), "
                                "cw_count bigint, cw_total decimal(38,4), cqd_count bigint, "
                                "cqd_total decimal(38,4), net_inflow decimal(38,4)"),
+    "dormant_accounts": (jq.dormant_accounts, q.DORMANT_ACCOUNTS_SQL,
+                         "acid bigint, name string, brid string, pid string, last_active timestamp_ntz, "
+                         "idle_months int"),
 }
 
 
