@@ -15,7 +15,7 @@ from ledgerline.plans import ledger as jl
 from ledgerline.plans import pipelines as jp
 from ledgerline.schema import TABLES
 from ledgerline.sources.bank import load_bank
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_validate_matches_sql(spark, sf_dir, duck_sf):
@@ -208,3 +208,37 @@ def test_daily_posting_conserves_rows(spark, sf_dir, scratch):
     written = spark.read.parquet(f"{out}/txns.parquet").count() + spark.read.parquet(f"{out}/high_value_txns.parquet").count()
     assert accepted == written
     assert spark.read.parquet(f"{out}/rejected.parquet").count() == batch_rows - accepted
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_parallel_path_for_busy_accounts_equals_the_replay(spark, sf_dir, odd_dir, which):
+    """With every account counted as busy, accounts whose funds cannot bind take the windowed path;
+    the result must equal the row-by-row replay."""
+    bank = load_bank(spark, sf_dir if which == "sf" else odd_dir)
+    replayed = rows_of(lg.post_ledger(bank))
+    prepared = _prepared(bank)
+    spark.conf.set("ledgerline.skew.max_group_rows", "1")
+    try:
+        chosen = lg._accounts_funds_cannot_bind(bank, prepared, lg.Limits())
+        mixed = rows_of(lg.post_ledger(bank))
+    finally:
+        spark.conf.unset("ledgerline.skew.max_group_rows")
+    assert len(chosen) > 10
+    assert mixed == replayed
+
+
+def _prepared(bank):
+    """The replay input, rebuilt the way post_ledger builds it (history seeds included)."""
+    captured = {}
+    original = lg.fold_sorted
+
+    def capture(df, *args, **kwargs):
+        captured.setdefault("df", df)
+        return original(df, *args, **kwargs)
+
+    lg.fold_sorted = capture
+    try:
+        lg.post_ledger(bank)
+    finally:
+        lg.fold_sorted = original
+    return captured["df"]
