@@ -242,3 +242,9 @@ def _prepared(bank):
     finally:
         lg.fold_sorted = original
     return captured["df"]
+
+
+def test_empty_batch_posts_nothing(spark, sf_dir):
+    bank = load_bank(spark, sf_dir)
+    empty = bank.txn_batch.limit(0)
+    assert lg.post_ledger(bank, batch=empty).count() == 0
