@@ -74,3 +74,18 @@ def test_zero_opening_starts_from_zero(spark, sf_dir):
         .alias("before")
     )
     assert {row.before for row in first.collect()} == {Decimal(0)}
+
+
+def test_normalised_load_gives_the_same_answers(spark, sf_dir):
+    """Operators compare codes normalised, so loading with normalised codes changes no answer
+    whose output prints codes normalised."""
+    raw, clean = load_bank(spark, sf_dir), load_bank(spark, sf_dir, normalise=True)
+    for run in (
+        lambda b: q.busy_regions(b, AS_OF),
+        lambda b: q.today_totals(b, AS_OF),
+        lambda b: r.excess_withdrawals(b),
+        lambda b: r.orphans(b),
+        lambda b: st.statement_summary(b, AS_OF),
+        lambda b: lg.debit_penalties(b),
+    ):
+        assert rows_of(run(raw)) == rows_of(run(clean))
