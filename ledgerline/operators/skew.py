@@ -60,21 +60,26 @@ def ordered_running(
     sums: Mapping[str, Column] | None = None,
     chunk: Column | None = None,
     heavy: Sequence | None = None,
+    totals: bool = False,
 ) -> DataFrame:
-    """Add ``number`` (1, 2, ... within ``keys`` by ``order``) and running sums ``sums``.
+    """Add ``number`` (1, 2, ... within ``keys`` by ``order``) and running sums ``sums``; with
+    ``totals`` also ``<name>_total``, each sum over the whole key.
 
     ``chunk`` must be non-null and non-decreasing along ``order`` within a key; it is used to split
-    the keys listed in ``heavy`` (values of the first key column).
+    the keys listed in ``heavy`` (values of the first key column).  Summed values must be non-null.
     """
     sums = dict(sums or {})
     if not heavy or chunk is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*keys)
         out = df
         if number:
             out = out.withColumn(number, F.row_number().over(w))
         for name, value in sums.items():
             out = out.withColumn(name, F.sum(value).over(frame))
+            if totals:
+                out = out.withColumn(f"{name}_total", F.sum(value).over(whole))
         return out
 
     lead = keys[0]
@@ -95,6 +100,7 @@ def ordered_running(
         *[F.sum(value).alias(f"_s{i}") for i, value in enumerate(sums.values())],
     )
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
     offsets = stats.select(
         *parts,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
@@ -102,6 +108,10 @@ def ordered_running(
             F.sum(f"_s{i}").over(before).alias(f"_os{i}")
             for i in range(len(sums))
         ],
+        *[
+            F.sum(f"_s{i}").over(whole).alias(f"{name}_total")
+            for i, name in enumerate(sums) if totals
+        ],
     )
     out = local.join(offsets, parts, "inner")
     if number:

@@ -41,9 +41,15 @@ def _kept_condition(bank, start):
     )
 
 
-def _kept_rows(bank, as_of, acids=None) -> DataFrame:
-    start, _ = period_bounds(as_of)
+def _kept_rows(bank, as_of, acids=None, part: str = "all") -> DataFrame:
+    """Kept ledger rows from the period start on: ``part`` 'all', 'period' (start <= dot < end) or
+    'after' (dot >= end).  The bounds are applied before the de-duplication, so they reach the scan."""
+    start, end = period_bounds(as_of)
     cond = _kept_condition(bank, start)
+    if part == "period":
+        cond = cond & in_period(bank, hi=end)
+    elif part == "after":
+        cond = cond & in_period(bank, end)
     if acids is not None:
         cond = cond & F.col("acid").isin(list(acids))
     rows = ledger(bank, ["acid", "dot", "txntype", "chqno", "txnamt"], cond)
@@ -65,10 +71,16 @@ def _openings(bank, kept: DataFrame, acids=None, opening: str = "stored") -> Dat
 
 
 def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFrame:
+    """Lines with the account's ``pid``.  The period's rows and the later rows are read as two
+    disjoint ranges; the period total per account comes from the period rows themselves (the same
+    de-duplication exchange serves both), so every ledger row is read and shuffled once."""
     _, end = period_bounds(as_of)
-    kept = _kept_rows(bank, as_of, acids)
-    opening = _openings(bank, kept, acids, opening).select("acid", "pid", "opening_balance")
-    period = kept.filter(F.col("dot") < end).join(opening, "acid")
+    in_period_rows = _kept_rows(bank, as_of, acids, "period")
+    later = _kept_rows(bank, as_of, acids, "after")
+    # Opening = cbal - (rows after the period) - (rows of the period); the second part is the
+    # period total that the line numbering below computes anyway.
+    after_period = _openings(bank, later, acids, opening).select("acid", "pid", "opening_balance")
+    period = in_period_rows.join(after_period, "acid")
     probe = bank.txns.filter(_kept_condition(bank, period_bounds(as_of)[0]) & (F.col("dot") < end))
     heavy = heavy_keys(probe, "acid", max_group_rows(bank.spark))
     lines = ordered_running(
@@ -79,8 +91,10 @@ def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFra
         sums={"_cum": F.col("_signed")},
         chunk=hour_chunk("dot"),
         heavy=heavy,
+        totals=True,
     )
-    return lines.select(
+    start_balance = F.col("opening_balance") - (F.lit(0) if opening == "zero" else F.col("_cum_total"))
+    return lines.withColumn("opening_balance", start_balance).select(
         "acid",
         "pid",
         F.col("line_no").cast("int").alias("line_no"),
