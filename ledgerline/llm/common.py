@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +42,20 @@ _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() el
 def plain(text: bytes) -> bytes:
     """``text`` folded for matching words; offsets stay the same."""
     return text.translate(_PLAIN)
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def packed(*parts) -> bytes:
+    """Intermediate values of one block of documents as one compressed column value."""
+    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(parts, protocol=5))
+
+
+def unpacked(data: bytes) -> tuple:
+    return pickle.loads(zstandard.ZstdDecompressor().decompress(data))

@@ -11,19 +11,17 @@ adds up what all blocks have and answers them.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerline.llm.common import as_bytes, checkpointed, in_fold, read_table
+from ledgerline.llm.common import Numbers, as_bytes, checkpointed, in_fold, packed, read_table, unpacked
 
 HELD_OUT = (7, 2)
 #: Of the training documents, the part deleted for learning the weights.
@@ -39,14 +37,6 @@ _NAMES = ["block", "key_range", "deleted", "data"]
 _END = xxhash.xxh64_intdigest(b"") & ~1
 
 
-def _packed(*parts) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(parts, protocol=5))
-
-
-def _unpacked(data: bytes) -> tuple:
-    return pickle.loads(zstandard.ZstdDecompressor().decompress(data))
-
-
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of ``values`` by significance, which makes the zeros of small numbers neighbours."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
@@ -57,12 +47,6 @@ def _values(planes: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-class _Numbers(dict):
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 def _ngrams(tokens: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Previous token of each token, its bigram's number, and the keys of words and then bigrams.
 
@@ -85,10 +69,10 @@ def _range_cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
 def _read_blocks(ranges: int):
     """Blocks of documents: one part with the texts' tokens, and one per range with its n-gram counts."""
 
-    def parts(block: int, deleted: bool, numbers: _Numbers, docs: list[tuple]) -> Iterator[tuple]:
+    def parts(block: int, deleted: bool, numbers: Numbers, docs: list[tuple]) -> Iterator[tuple]:
         tokens = np.concatenate([d[2] for d in docs])
         words = np.array([_END, *(xxhash.xxh64_intdigest(w) & ~1 for w in list(numbers)[1:])], np.uint64)
-        yield block, -1, deleted, _packed([d[0] for d in docs], [len(d[2]) for d in docs], tokens, words)
+        yield block, -1, deleted, packed([d[0] for d in docs], [len(d[2]) for d in docs], tokens, words)
         _, number, keys = _ngrams(tokens, words)
         learned = np.repeat([d[1] != SCORED for d in docs], [len(d[2]) for d in docs])
         counts = np.concatenate((
@@ -101,11 +85,11 @@ def _read_blocks(ranges: int):
         for r, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 steps = np.diff(keys[a:b], prepend=np.uint64(0))
-                yield block, r, deleted, _packed(_planes(steps), _planes(counts[a:b]))
+                yield block, r, deleted, packed(_planes(steps), _planes(counts[a:b]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        waiting: dict[bool, tuple[_Numbers, list]] = {}
+        waiting: dict[bool, tuple[Numbers, list]] = {}
         sizes = {False: 0, True: 0}
 
         def close(deleted: bool) -> Iterator[pa.RecordBatch]:
@@ -118,7 +102,7 @@ def _read_blocks(ranges: int):
         for batch in batches:
             for doc, role, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
                 deleted = role == PART_DELETED
-                numbers, docs = waiting.setdefault(deleted, (_Numbers({b"": 0}), []))
+                numbers, docs = waiting.setdefault(deleted, (Numbers({b"": 0}), []))
                 words = (text or b"").lower().split() + [b""]
                 docs.append((doc, role, np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))))
                 sizes[deleted] += len(words)
@@ -134,16 +118,16 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
     """Answers of one range: for each block the counts of its n-grams over all blocks, kept and
     deleted, and as block -1 the number of training tokens and of different ones."""
     blocks, deleted, data = (table.column(c).to_pylist() for c in ("block", "deleted", "data"))
-    keys, counts = zip(*((np.cumsum(_values(k, "<u8"), dtype=np.uint64), _values(c, "<u4")) for k, c in map(_unpacked, data)))
+    keys, counts = zip(*((np.cumsum(_values(k, "<u8"), dtype=np.uint64), _values(c, "<u4")) for k, c in map(unpacked, data)))
     distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
     part = np.repeat(deleted, [len(k) for k in keys])
     flat = np.concatenate(counts).astype(np.float64)
     totals = [np.bincount(where, flat * (part == p), len(distinct)).astype(np.uint64) for p in (False, True)]
     word = distinct & np.uint64(1) == 0
     seen = (totals[0] + totals[1])[word]
-    answers, at = [_packed(int(seen.sum()), int((seen > 0).sum()))], 0
+    answers, at = [packed(int(seen.sum()), int((seen > 0).sum()))], 0
     for k in keys:
-        answers.append(_packed(*(_planes(t[where[at : at + len(k)]]) for t in totals)))
+        answers.append(packed(*(_planes(t[where[at : at + len(k)]]) for t in totals)))
         at += len(k)
     size = len(answers)
     return pa.table(
@@ -155,9 +139,9 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
 def _resolved(table: pa.Table) -> tuple:
     """Documents, lengths, tokens, previous tokens, bigram numbers and counts of one block."""
     parts = dict(zip(table.column("key_range").to_pylist(), table.column("data").to_pylist()))
-    docs, lengths, tokens, words = _unpacked(parts.pop(-1))
+    docs, lengths, tokens, words = unpacked(parts.pop(-1))
     before, number, keys = _ngrams(tokens, words)
-    answers = [_unpacked(parts[r]) for r in sorted(parts)]
+    answers = [unpacked(parts[r]) for r in sorted(parts)]
     counts = np.empty((2, len(keys)))
     counts[:, np.argsort(keys, kind="stable")] = [np.concatenate([_values(a[i], "<u8") for a in answers]) for i in (0, 1)]
     return docs, lengths, tokens, before, len(words) + number, counts
@@ -239,7 +223,7 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
         docs.select(F.col(id_col).alias("id"), role.alias("role"), text.alias("text")).mapInArrow(_read_blocks(1 + chars // RANGE_CHARS), _PARTS)
     )
     answers = checkpointed(asked.where("key_range >= 0").groupBy("key_range").applyInArrow(_add_up, _PARTS))
-    sums = [_unpacked(bytes(r.data)) for r in answers.where("block = -1").select("data").collect()]
+    sums = [unpacked(bytes(r.data)) for r in answers.where("block = -1").select("data").collect()]
     total, distinct = (sum(s[i] for s in sums) for i in (0, 1))
     blocks = asked.where("key_range = -1").unionByName(answers.where("block >= 0"))
     cells = (
