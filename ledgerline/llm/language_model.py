@@ -66,52 +66,62 @@ def _range_cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]))
 
 
-def _read_blocks(ranges: int):
-    """Blocks of documents: one part with the texts' tokens, and one per range with its n-gram counts."""
+def _rows(*rows: tuple) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int32(), pa.bool_(), pa.binary())
+    return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], _NAMES)
 
-    def parts(block: int, deleted: bool, numbers: Numbers, docs: list[tuple]) -> Iterator[tuple]:
-        tokens = np.concatenate([d[2] for d in docs])
-        words = np.array([_END, *(xxhash.xxh64_intdigest(w) & ~1 for w in list(numbers)[1:])], np.uint64)
-        yield block, -1, deleted, packed([d[0] for d in docs], [len(d[2]) for d in docs], tokens, words)
-        _, number, keys = _ngrams(tokens, words)
-        learned = np.repeat([d[1] != SCORED for d in docs], [len(d[2]) for d in docs])
-        counts = np.concatenate((
-            np.bincount(tokens[learned], minlength=len(words)),
-            np.bincount(number[learned], minlength=len(keys) - len(words)),
-        )).astype(np.uint32)
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        cuts = _range_cuts(keys, ranges)
-        for r, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a:
-                steps = np.diff(keys[a:b], prepend=np.uint64(0))
-                yield block, r, deleted, packed(_planes(steps), _planes(counts[a:b]))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        waiting: dict[bool, tuple[Numbers, list]] = {}
-        sizes = {False: 0, True: 0}
-
-        def close(deleted: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal block
-            sizes[deleted] = 0
-            for part in parts(block, deleted, *waiting.pop(deleted)):
-                yield pa.record_batch([pa.array([x], k) for x, k in zip(part, (pa.int64(), pa.int32(), pa.bool_(), pa.binary()))], _NAMES)
-            block += 1
 
-        for batch in batches:
-            for doc, role, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
-                deleted = role == PART_DELETED
-                numbers, docs = waiting.setdefault(deleted, (Numbers({b"": 0}), []))
-                words = (text or b"").lower().split() + [b""]
-                docs.append((doc, role, np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))))
-                sizes[deleted] += len(words)
-                if sizes[deleted] >= BLOCK_TOKENS:
-                    yield from close(deleted)
-        for deleted in list(waiting):
-            yield from close(deleted)
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents as numbered tokens; those of the deleted part are kept apart."""
+    block = TaskContext.get().partitionId() << 32
+    waiting: dict[bool, tuple[Numbers, list]] = {}
+    sizes = {False: 0, True: 0}
 
-    return read
+    def close(deleted: bool) -> pa.RecordBatch:
+        nonlocal block
+        numbers, docs = waiting.pop(deleted)
+        ids, roles, tokens = zip(*docs)
+        words = np.array([_END, *(xxhash.xxh64_intdigest(w) & ~1 for w in list(numbers)[1:])], np.uint64)
+        data = packed(list(ids), list(roles), [len(t) for t in tokens], _planes(np.concatenate(tokens)), words)
+        sizes[deleted], block = 0, block + 1
+        return _rows((block - 1, -1, deleted, data))
+
+    for batch in batches:
+        for doc, role, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
+            deleted = role == PART_DELETED
+            numbers, docs = waiting.setdefault(deleted, (Numbers({b"": 0}), []))
+            words = (text or b"").lower().split() + [b""]
+            docs.append((doc, role, np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))))
+            sizes[deleted] += len(words)
+            if sizes[deleted] >= BLOCK_TOKENS:
+                yield close(deleted)
+    for deleted in list(waiting):
+        yield close(deleted)
+
+
+def _ask(ranges: int):
+    """The n-grams of each block with their counts in its training documents, packed per range."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, _, deleted, data in zip(*(c.to_pylist() for c in batch.columns)):
+                _, roles, lengths, tokens, words = unpacked(data)
+                tokens = _values(tokens, "<i4")
+                _, number, keys = _ngrams(tokens, words)
+                learned = np.repeat(np.array(roles) != SCORED, lengths)
+                counts = np.concatenate((
+                    np.bincount(tokens[learned], minlength=len(words)),
+                    np.bincount(number[learned], minlength=len(keys) - len(words)),
+                )).astype(np.uint32)
+                order = np.argsort(keys, kind="stable")
+                keys, counts = keys[order], counts[order]
+                cuts = _range_cuts(keys, ranges)
+                for r, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if b > a:
+                        steps = np.diff(keys[a:b], prepend=np.uint64(0))
+                        yield _rows((block, r, deleted, packed(_planes(steps), _planes(counts[a:b]))))
+
+    return ask
 
 
 def _add_up(key: tuple, table: pa.Table) -> pa.Table:
@@ -139,7 +149,8 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
 def _resolved(table: pa.Table) -> tuple:
     """Documents, lengths, tokens, previous tokens, bigram numbers and counts of one block."""
     parts = dict(zip(table.column("key_range").to_pylist(), table.column("data").to_pylist()))
-    docs, lengths, tokens, words = unpacked(parts.pop(-1))
+    docs, _, lengths, tokens, words = unpacked(parts.pop(-1))
+    tokens = _values(tokens, "<i4")
     before, number, keys = _ngrams(tokens, words)
     answers = [unpacked(parts[r]) for r in sorted(parts)]
     counts = np.empty((2, len(keys)))
@@ -219,13 +230,14 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     kind = docs.select(id_col).schema[0].dataType
     role = F.when(held_out, SCORED).when(in_fold(id_col, *DELETED), PART_DELETED).otherwise(TRAINING)
     chars = docs.agg(F.coalesce(F.sum(F.length(text)), F.lit(0))).first()[0]
-    asked = checkpointed(
-        docs.select(F.col(id_col).alias("id"), role.alias("role"), text.alias("text")).mapInArrow(_read_blocks(1 + chars // RANGE_CHARS), _PARTS)
+    texts = checkpointed(
+        docs.select(F.col(id_col).alias("id"), role.alias("role"), text.alias("text")).mapInArrow(_read_blocks, _PARTS)
     )
-    answers = checkpointed(asked.where("key_range >= 0").groupBy("key_range").applyInArrow(_add_up, _PARTS))
+    asked = texts.mapInArrow(_ask(1 + chars // RANGE_CHARS), _PARTS)
+    answers = checkpointed(asked.groupBy("key_range").applyInArrow(_add_up, _PARTS))
     sums = [unpacked(bytes(r.data)) for r in answers.where("block = -1").select("data").collect()]
     total, distinct = (sum(s[i] for s in sums) for i in (0, 1))
-    blocks = asked.where("key_range = -1").unionByName(answers.where("block >= 0"))
+    blocks = texts.unionByName(answers.where("block >= 0"))
     cells = (
         blocks.where("deleted").groupBy("block")
         .applyInArrow(_deleted_events(total), "bucket long, given long, alone long, times long")
