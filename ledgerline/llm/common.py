@@ -52,9 +52,9 @@ class Numbers(dict):
         return number
 
 
-def packed(*parts) -> bytes:
+def packed(*parts, level: int = 1) -> bytes:
     """Intermediate values of one block of documents as one compressed column value."""
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(parts, protocol=5))
+    return zstandard.ZstdCompressor(level=level).compress(pickle.dumps(parts, protocol=5))
 
 
 def unpacked(data: bytes) -> tuple:

@@ -28,7 +28,7 @@ WINDOW_WORDS = 35
 MINIMISER_WORDS = 5
 BLOCK_WORDS = 1_000_000
 #: Characters of text per range of minimisers; a range's super-k-mers must fit in one task.
-RANGE_CHARS = 8_000_000
+RANGE_CHARS = 16_000_000
 _PARTS = "block long, key_range int, data binary"
 _KINDS = [("block", pa.int64()), ("key_range", pa.int32()), ("data", pa.binary())]
 
@@ -54,58 +54,64 @@ def super_kmers(codes: np.ndarray, lengths: list[int], window: int, run: int) ->
         return none, none, none.astype(np.uint64)
     new = (np.diff(starts) > 1) | (np.diff(least[starts]) != 0)
     first = np.concatenate(([0], np.flatnonzero(new) + 1))
-    return starts[first], np.diff(np.append(first, len(starts))), runs[least[starts[first]]]
-
-
-def _read_blocks(ranges: int, window: int, run: int):
-    """Blocks of documents: one part with the words, and one per range with its super-k-mers."""
-
-    def parts(block: int, numbers: Numbers, docs: list[tuple]) -> Iterator[tuple]:
-        lengths = [len(words) for _, words in docs]
-        words = [w for _, doc in docs for w in doc]
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers] or [0], np.uint64)
-        codes = hashes[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))]
-        starts, counts, keys = super_kmers(codes, lengths, window, run)
-        # Passages with windows that repeat within the block must be looked at even if nothing else has them.
-        whole = window_hashes(codes, window)
-        _, where, times = np.unique(whole, return_inverse=True, return_counts=True)
-        repeats = np.concatenate(([0], np.cumsum(times[where] > 1)))
-        again = repeats[starts + counts] > repeats[starts]
-        text = b" ".join(words)
-        offsets = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
-        order = np.argsort(keys, kind="stable")
-        starts, counts, keys, again = starts[order], counts[order], keys[order], again[order]
-        yield block, -1, packed([d[0] for d in docs], lengths, text, starts.astype(np.int32))
-        edges = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
-        cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
-        begin, end = offsets[starts], offsets[starts + counts + window - 1] - 1
-        for r, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-            if b > a:
-                sent = Numbers()  # equal strings of the block travel once
-                number = [sent[text[x:y]] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist())]
-                yield block, r, packed(keys[a:b], again[a:b], np.array(number, np.int32), b"\n".join(sent))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, numbers, docs = TaskContext.get().partitionId() << 32, 0, Numbers(), []
-
-        def close() -> Iterator[pa.RecordBatch]:
-            for part in parts(block, numbers, docs):
-                yield pa.record_batch([pa.array([x], k) for x, (_, k) in zip(part, _KINDS)], [n for n, _ in _KINDS])
+    keys = runs[least[starts[first]]] * np.uint64(0x9E3779B97F4A7C15)  # least hashes are small; spread them evenly
+    return starts[first], np.diff(np.append(first, len(starts))), keys ^ keys >> np.uint64(32)
 
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-                words = (text or b"").split()
-                for word in words:
-                    numbers[word]
-                docs.append((doc, words))
-                size += len(words)
-                if size >= BLOCK_WORDS:
-                    yield from close()
-                    block, size, numbers, docs = block + 1, 0, Numbers(), []
-        if docs:
-            yield from close()
 
-    return read
+def _rows(*rows: tuple) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, k) for c, (_, k) in zip(zip(*rows), _KINDS)], [n for n, _ in _KINDS])
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents: identifiers, numbers of words, and all words."""
+    block, size, docs = TaskContext.get().partitionId() << 32, 0, []
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+            words = (text or b"").split()
+            docs.append((doc, len(words), b" ".join(words)))
+            size += len(words)
+            if size >= BLOCK_WORDS:
+                yield _rows((block, -1, _block(docs)))
+                block, size, docs = block + 1, 0, []
+    if docs:
+        yield _rows((block, -1, _block(docs)))
+
+
+def _block(docs: list[tuple]) -> bytes:
+    ids, lengths, texts = zip(*docs)
+    return packed(list(ids), list(lengths), b" ".join(t for t in texts if t))
+
+
+def _send(ranges: int, window: int, run: int):
+    """The super-k-mers of each block, packed per range of minimisers with their places."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                _, lengths, text = unpacked(data)
+                words, numbers = text.split(), Numbers()
+                codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                codes = np.array([xxhash.xxh64_intdigest(w) for w in numbers] or [0], np.uint64)[codes]
+                starts, counts, keys = super_kmers(codes, lengths, window, run)
+                # Passages with windows that repeat within the block must be looked at even if nothing else has them.
+                _, where, times = np.unique(window_hashes(codes, window), return_inverse=True, return_counts=True)
+                repeats = np.concatenate(([0], np.cumsum(times[where] > 1)))
+                again = repeats[starts + counts] > repeats[starts] if len(starts) else np.zeros(0, bool)
+                offsets = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
+                order = np.argsort(keys, kind="stable")
+                starts, counts, keys, again = starts[order], counts[order], keys[order], again[order]
+                edges = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
+                cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
+                begin, end = offsets[starts], offsets[starts + counts + window - 1] - 1
+                for r, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+                    if b > a:
+                        sent = Numbers()  # equal strings of the block travel once
+                        number = [sent[text[x:y]] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist())]
+                        # Half of a key will do within a range: minimisers that share it are only compared in vain.
+                        part = (keys[a:b].astype(np.uint32), again[a:b], np.array(number, np.int32), b"\n".join(sent), starts[a:b].astype(np.int32))
+                        yield _rows((block, r, packed(*part, level=6)))
+
+    return send
 
 
 def repeated_windows(strings: list[bytes], times: list[int], window: int) -> dict[bytes, int]:
@@ -125,7 +131,7 @@ def repeated_windows(strings: list[bytes], times: list[int], window: int) -> dic
 
 
 def _compare(window: int):
-    """Answers of one range: per block a mask for each of its super-k-mers."""
+    """Answers of one range: per block the places of super-k-mers with repeated windows, and masks of those."""
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         blocks = table.column("block").to_pylist()
@@ -146,7 +152,7 @@ def _compare(window: int):
             times = Counter(here)
             found = repeated_windows(list(times), list(times.values()), window)
             masks[places] = [found[s] for s in here]
-        answers = [packed(m) for m in np.split(masks, np.cumsum(sizes)[:-1])]
+        answers = [packed(s[4][m > 0], m[m > 0]) for s, m in zip(sent, np.split(masks, np.cumsum(sizes)[:-1]))]
         return pa.table([pa.array(blocks), pa.array([key[0].as_py()] * len(blocks), pa.int32()), pa.array(answers, pa.binary())], [n for n, _ in _KINDS])
 
     return compare
@@ -155,14 +161,12 @@ def _compare(window: int):
 def _cut(window: int, id_type: pa.DataType):
     def cut(key: tuple, table: pa.Table) -> pa.Table:
         parts = dict(zip(table.column("key_range").to_pylist(), table.column("data").to_pylist()))
-        docs, lengths, text, starts = unpacked(parts.pop(-1))
+        docs, lengths, text = unpacked(parts.pop(-1))
         words = text.split()
         change = np.zeros(len(words) + 1, np.int64)
-        if parts:
-            masks = np.concatenate([unpacked(parts[r])[0] for r in sorted(parts)])
-            hit = np.flatnonzero(masks)
-            for bit in range(64):
-                at = starts[hit[masks[hit] >> np.uint64(bit) & np.uint64(1) == 1]] + bit
+        for starts, masks in map(unpacked, parts.values()):
+            for bit in range(int(masks.max()).bit_length() if len(masks) else 0):
+                at = starts[masks >> np.uint64(bit) & np.uint64(1) == 1] + bit
                 np.add.at(change, at, 1)
                 np.add.at(change, at + window, -1)
         gone = np.cumsum(change[:-1]) > 0
@@ -193,14 +197,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col(text_col).cast("string")
     kind = docs.select(id_col).schema[0].dataType
     chars = docs.agg(F.coalesce(F.sum(F.length(text)), F.lit(0))).first()[0]
-    blocks = checkpointed(
-        docs.select(F.col(id_col).alias("id"), text.alias("text"))
-        .mapInArrow(_read_blocks(1 + chars // RANGE_CHARS, window, MINIMISER_WORDS), _PARTS)
-    )
-    answers = blocks.where("key_range >= 0").groupBy("key_range").applyInArrow(_compare(window), _PARTS)
+    blocks = checkpointed(docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(_read_blocks, _PARTS))
+    sent = blocks.mapInArrow(_send(1 + chars // RANGE_CHARS, window, MINIMISER_WORDS), _PARTS)
+    answers = sent.groupBy("key_range").applyInArrow(_compare(window), _PARTS)
     schema = f"id {kind.simpleString()}, n_words long, n_removed long, kept_text string"
-    both = blocks.where("key_range = -1").unionByName(answers)
-    return both.groupBy("block").applyInArrow(_cut(window, to_arrow_type(kind)), schema).withColumnRenamed("id", id_col)
+    return blocks.unionByName(answers).groupBy("block").applyInArrow(_cut(window, to_arrow_type(kind)), schema).withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, path: str) -> DataFrame:
