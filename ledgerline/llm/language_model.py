@@ -112,7 +112,7 @@ def _ask(ranges: int):
                 counts = np.concatenate((
                     np.bincount(tokens[learned], minlength=len(words)),
                     np.bincount(number[learned], minlength=len(keys) - len(words)),
-                )).astype(np.uint32)
+                )).astype(np.uint32)
                 order = np.argsort(keys, kind="stable")
                 keys, counts = keys[order], counts[order]
                 cuts = _range_cuts(keys, ranges)
@@ -211,7 +211,7 @@ def _score(weights: np.ndarray, total: int, distinct: int, id_type: pa.DataType)
             (seen[tokens] > 0).astype(np.int64),
             np.log10((seen[tokens] + 1) / (total + distinct + 1)),
             np.log10(chance),
-        )]
+        )]
         return pa.table([pa.array(docs, id_type), pa.array(lengths, pa.int64()), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     return score
@@ -242,7 +242,7 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
         blocks.where("deleted").groupBy("block")
         .applyInArrow(_deleted_events(total), "bucket long, given long, alone long, times long")
         .groupBy("bucket", "given", "alone").agg(F.sum("times")).toPandas()
-    )
+    )
     weights = learn_weights(cells.to_numpy(np.int64), 1 / (distinct + 1))
     schema = f"id {kind.simpleString()}, n_tokens long, n_known long, base_score double, score double"
     scored = blocks.groupBy("block").applyInArrow(_score(weights, total, distinct, to_arrow_type(kind)), schema)

@@ -136,7 +136,7 @@ class TemplateIndex:
                 "start": len(data[: ends[first][0]].decode()), "end": len(data[: ends[last - 1][1]].decode()),
             }
             for coverage, matched, first, last, name in sorted(chosen, key=lambda c: c[2])
-        ]
+        ]
 
     @staticmethod
     def _offsets(folded: bytes, words: list[bytes], wanted: list[int]) -> dict[int, tuple[int, int]]:

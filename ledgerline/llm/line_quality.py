@@ -95,7 +95,7 @@ def measure(data: bytes | None) -> dict:
 _FIELDS = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
     "base_failed": "boolean", "kept": "boolean", "clean_text": "string",
-}
+}
 
 
 def _measure_udf():

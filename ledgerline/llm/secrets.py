@@ -8,6 +8,7 @@ All of it is column expressions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,9 @@ MIN_RATIO = 12.0
 RANDOM = "random"
 IDENTIFIER = "[A-Za-z_]{8,}"
 MASK = "[SECRET]"
-_CODES = 128
+_CODES, PRINTABLE = 128, 95
+#: Weight, in observations, of a character's frequency without context.
+PRIOR = 5.0
 _SPAN = "struct<start:int,order:int,end:int,kind:string,value:string>"
 
 
@@ -60,7 +63,7 @@ def _spans(text: Column, form: Format, order: int) -> Column:
         span = F.struct(
             start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(form.kind).alias("kind"),
             piece["value"].alias("value"),
-        )
+        )
         counts = F.length(piece["value"]) >= form.least
         found = F.when(counts, F.array_append(state["found"], span)).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
@@ -79,8 +82,8 @@ def format_spans(text: Column) -> Column:
 def train_ratios(samples: DataFrame, text_col: str = "text", random_col: str = "random") -> str:
     """Log-likelihood ratios (random over ordinary) of each ASCII character after another.
 
-    ``samples`` are labelled strings; null ones are left out.  Counts are smoothed over the printable
-    characters, so a class without samples is taken as uniform.  The table has 128 x 128 entries
+    ``samples`` are labelled strings; null ones are left out.  Estimates lean on the character's
+    frequency alone, and that on all printable ones, so a class without samples is taken as uniform.  The table has 128 x 128 entries
     whatever the input; it is returned as text, for use as a constant.
     """
     text = F.col(text_col)
@@ -96,25 +99,26 @@ def train_ratios(samples: DataFrame, text_col: str = "text", random_col: str = "
         .collect()
     )
     counts = {(r.a, r.b): (r.random, r.ordinary) for r in rows}
-    totals: dict[int, list[int]] = {}
-    for (a, _), n in counts.items():
-        total = totals.setdefault(a, [0, 0])
-        total[0] += n[0]
-        total[1] += n[1]
-    printable = 95
+    before, after = Counter(), Counter()
+    for (a, b), both in counts.items():
+        for model, n in enumerate(both):
+            before[a, model] += n
+            after[b, model] += n
+            after[None, model] += n
+
+    def chance(a: int, b: int, model: int) -> float:
+        alone = (after[b, model] + 0.5) / (after[None, model] + 0.5 * PRINTABLE)
+        return (counts.get((a, b), (0, 0))[model] + PRIOR * alone) / (before[a, model] + PRIOR)
 
     def ratio(a: int, b: int) -> float:
-        n, of = counts.get((a, b), (0, 0)), totals.get(a, (0, 0))
-        chance = [(n[i] + 0.5) / (of[i] + 0.5 * printable) for i in (0, 1)]
-        return math.log(chance[0] / chance[1])
+        return math.log(chance(a, b, 0) / chance(a, b, 1))
 
     return ",".join(f"{ratio(a, b):.4g}" for a in range(_CODES) for b in range(_CODES))
 
 
-def log_ratio(value: Column, ratios: str) -> Column:
+def log_ratio(value: Column, table: Column) -> Column:
     """Log-likelihood ratio of an ASCII string under the two models."""
-    table = F.split(F.lit(ratios), ",").cast("array<double>")
-    code = lambda i: F.ascii(F.substring(value, i, 1))
+    code = lambda i: F.ascii(F.substring(value, i, 1))
     return F.aggregate(
         F.sequence(F.lit(1), F.length(value) - 1),
         F.lit(0.0),
@@ -127,9 +131,17 @@ def secret_spans(text: Column, ratios: str) -> Column:
     text = F.coalesce(text, F.lit(""))
     known = format_spans(text)
     strings = _spans(text, Format(RANDOM, CANDIDATE, 0, 0), len(FORMATS))
-    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    found = F.filter(strings, lambda s: apart(s) & (log_ratio(s["value"], ratios) >= MIN_RATIO))
-    return F.array_sort(F.concat(known, found))
+
+    def apart(s: Column) -> Column:
+        return ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+
+    # The table is bound once per text that has candidates, not once per character.
+    tables = F.when(text.rlike(CANDIDATE), F.array(F.split(F.lit(ratios), ",").cast("array<double>")))
+    tables = F.coalesce(tables, F.array().cast("array<array<double>>"))
+    found = F.transform(
+        tables, lambda table: F.filter(F.filter(strings, apart), lambda s: log_ratio(s["value"], table) >= MIN_RATIO)
+    )
+    return F.array_sort(F.concat(known, F.flatten(found)))
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:

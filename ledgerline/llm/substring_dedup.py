@@ -47,7 +47,7 @@ def super_kmers(codes: np.ndarray, lengths: list[int], window: int, run: int) ->
         at + np.arange(len(part)) + part.argmin(axis=1)
         for at in range(0, len(codes) - window + 1, 1 << 16)
         for part in [np.lib.stride_tricks.sliding_window_view(runs, window - run + 1)[at : at + (1 << 16)]]
-    ])
+    ])
     ends = np.repeat(np.cumsum(lengths), lengths)
     starts = np.flatnonzero(np.arange(len(least)) + window <= ends[: len(least)])
     if not len(starts):

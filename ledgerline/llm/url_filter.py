@@ -74,10 +74,14 @@ def _declared(html: Column, host: Column) -> Column:
         F.lit(r"(?i)<(?:link|meta)\b[^>]*(?:\brel=[\"']?canonical|\bhttp-equiv=[\"']?refresh)[^>]*>"),
         F.lit(0),
     )
-    target = lambda tag: F.regexp_extract(tag, r"(?i)(?:\bhref=|\burl=)[\"']?\s*([^\"'\s>]+)", 1)
-    whole = lambda url: F.when(url.contains("://"), F.concat(host_of(url), path_of(url))).when(
-        url.startswith("/"), F.concat(host, F.regexp_extract(url, "^([^?#]*)", 1))
-    )
+
+    def target(tag: Column) -> Column:
+        return F.regexp_extract(tag, r"(?i)(?:\bhref=|\burl=)[\"']?\s*([^\"'\s>]+)", 1)
+
+    def whole(url: Column) -> Column:
+        here = F.concat(host, F.regexp_extract(url, "^([^?#]*)", 1))
+        return F.when(url.contains("://"), F.concat(host_of(url), path_of(url))).when(url.startswith("/"), here)
+
     return F.filter(F.transform(F.transform(tags, target), whole), lambda x: x.isNotNull())
 
 
