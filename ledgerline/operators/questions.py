@@ -412,7 +412,7 @@ def rising_trend(bank, as_of) -> DataFrame:
     sxx = (k - 1) * k * (2 * k - 1) / 6
     sy = F.coalesce(F.col("sy"), F.lit(0)).cast("double")
     sxy = (F.coalesce(F.col("smy"), F.lit(0)) - m0 * F.coalesce(F.col("sy"), F.lit(0))).cast("double")
-    slope = (k * sxy - sx * sy) / (k * sxx - sx * sx)
+    slope = (k * sxy - sx * sy) / F.nullif(k * sxx - sx * sx, F.lit(0.0))  # one month has no slope
     return p.select("pid", "pname", slope.alias("slope")).filter(F.col("slope") > 0)
 
 

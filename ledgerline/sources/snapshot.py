@@ -3,7 +3,7 @@
 Parquet tables cannot be updated in place, so every job that changes a table writes a complete new
 version into a fresh directory and never overwrites a path it reads.  The root of those directories
 is, in order: the ``ledgerline.output_dir`` setting, the cluster's ``spark.checkpoint.dir`` (a shared
-file system on a cluster), or the SQL warehouse directory.
+file system on a cluster), or, in local mode only, the SQL warehouse directory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def output_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set ledgerline.output_dir or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
