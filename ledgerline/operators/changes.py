@@ -63,6 +63,25 @@ def number_batch(bank, batch: DataFrame | None = None, share_copies: bool = Fals
     return batch.filter(F.col("tno").isNotNull()).unionByName(numbered)
 
 
+def with_high_value(bank):
+    """``bank`` with the high-value transactions back in its ledger."""
+    high = with_txn_month(bank.high_value_txns).select(*bank.txns.columns)
+    return bank.with_table("txns", bank.txns.unionByName(high))
+
+
+def replace_balances(accounts: DataFrame, balances: DataFrame) -> DataFrame:
+    """``accounts`` with ``cbal`` and ``ubal`` of the accounts listed in ``balances``; every row and
+    all other columns stay."""
+    new = balances.select("acid", F.struct(*[F.col(c).cast("decimal(19,4)").alias(c) for c in ("cbal", "ubal")]).alias("_new"))
+    return accounts.join(new, "acid", "left").select(
+        *[
+            F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c)
+            if c in ("cbal", "ubal") else F.col(c)
+            for c in accounts.columns
+        ]
+    )
+
+
 def append_txns(bank, batch: DataFrame | None = None) -> DataFrame:
     """The ledger with the batch appended, unnumbered batch rows numbered by :func:`number_batch`.
     Every input row is kept, repeats included."""

@@ -43,7 +43,7 @@ def write_snapshot(spark: SparkSession, path: str, threshold: int = 50000, out:
     bank = load_bank(spark, path)
     high, remaining = route_high_value(bank, threshold, rows=c.with_txn_month(ledger(bank)))
     snap = Snapshot(spark, "write_snapshot", out)
-    snap.save("high_value_txns", high)
+    snap.save("high_value_txns", high.unionByName(c.with_txn_month(bank.high_value_txns)))
     snap.save("accounts", bank.accounts)
     for name in DIMENSION_TABLES:
         snap.save(name, bank.table(name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger as lg
+from ledgerline.operators.changes import replace_balances
 from ledgerline.plans.output import Snapshot
 from ledgerline.plans.params import bank_job
 from ledgerline.sources.bank import load_bank
@@ -26,6 +27,10 @@ def validate_batch(spark: SparkSession, path: str, atomic: bool = False, out: st
 
 
 def debit_penalties(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Debit the monthly-count and daily-withdrawal penalties; write and return the balances."""
-    debited = lg.debit_penalties(load_bank(spark, path))
-    return Snapshot(spark, "debit_penalties", out).save("accounts", debited)
+    """Debit the monthly-count and daily-withdrawal penalties; write a complete new bank with the
+    debited accounts, and return the penalties and balances."""
+    bank = load_bank(spark, path)
+    snap = Snapshot(spark, "debit_penalties", out)
+    debited = snap.save("debits", lg.debit_penalties(bank))
+    snap.save_bank(bank, accounts=replace_balances(bank.accounts, debited))
+    return debited

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.base import ledger
+from ledgerline.operators.changes import with_txn_month
+from ledgerline.schema import TABLES
 from ledgerline.sources.snapshot import new_snapshot_dir, output_root, write_table
 
 
@@ -47,3 +52,17 @@ class Snapshot:
         self.spark.createDataFrame(rows, "key string, value string").coalesce(1).write.parquet(
             f"{self.path}/_properties.parquet"
         )
+
+    def save_bank(self, bank, done: Sequence[str] = (), **changed: DataFrame) -> None:
+        """Write a complete bank: the tables in ``changed`` with their new rows, those named in
+        ``done`` without rows, as their requests are carried out, and all others as ``bank`` has them.
+
+        The ledger is laid out by month and must have one row per ``tno``."""
+        txns = changed["txns"] if "txns" in changed else ledger(bank)
+        self.save("txns", with_txn_month(txns), partition_by=["txn_month"], sort_within=["tno"])
+        self.save("high_value_txns", changed.get("high_value_txns", bank.high_value_txns))
+        for name, schema in TABLES.items():
+            if name != "txns" and (name in changed or bank.has(name)):
+                rows = (changed[name] if name in changed else bank.table(name)).select(*schema.fieldNames())
+                self.save(name, rows.limit(0) if name in done else rows)
+        self.record(unique_tno="true")

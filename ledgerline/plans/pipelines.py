@@ -14,51 +14,83 @@ from ledgerline.operators import ledger as lg
 from ledgerline.operators import loans as lo
 from ledgerline.operators import statements as st
 from ledgerline.operators.audit import integrity_violations
+from ledgerline.operators.base import account_master, ledger
 from ledgerline.operators.rules import route_high_value
 from ledgerline.plans.output import Snapshot, ensure_checkpoint_dir
 from ledgerline.plans.params import resolve
-from ledgerline.schema import TXN_COLUMNS
+from ledgerline.schema import PENALTY, TOTAL, TXN_COLUMNS
 from ledgerline.sources.bank import load_bank
 
 
 def daily_ledger_posting(
-    spark: SparkSession, path: str, threshold: int = 50000, out: str | None = None
+    spark: SparkSession, path: str, threshold: int = 50000, out: str | None = None, batch: DataFrame | None = None
 ) -> DataFrame:
-    """End-of-day run over the incoming batch.
+    """End-of-day run over ``batch``, by default the bank's incoming one.
 
     1. number unnumbered batch rows after the largest transaction number (identical repeated rows
        share a number and are replayed as 'DUPLICATE');
-    2. validate and replay every account in time order with limits and penalties;
+    2. validate and replay every account in time order with limits and penalties; rows whose number
+       an earlier run has posted are 'ALREADY_POSTED';
     3. route accepted rows over ``threshold`` to the high-value table;
-    4. write the new snapshot: the day's accepted ledger rows by ``txn_month`` (appended next to the
-       previous ledger instead of rewriting it), the high-value rows, the rejected rows with their
-       verdicts, the per-row postings and the accounts with their new balances.
+    4. write a complete new bank, from which the next day starts: old and accepted rows in the ledger
+       or the high-value table, accounts with their new balances, an empty batch and all other
+       tables; beside them the per-row postings and the rejected rows with their verdicts.
 
     Returns the per-row postings."""
     ensure_checkpoint_dir(spark)
     bank = load_bank(spark, path)
-    batch = c.number_batch(bank, share_copies=True)
+    whole = c.with_high_value(bank)
+    numbered = c.number_batch(whole, batch, share_copies=True)
+    known = whole.txns.select("tno").join(numbered.select("tno"), "tno", "left_semi").distinct()
+    rows = numbered.join(known.withColumn("_known", F.lit(True)), "tno", "left").checkpoint()
+    again = rows.filter("_known").select(
+        *TXN_COLUMNS, F.lit("ALREADY_POSTED").alias("verdict"), F.lit(0).cast(PENALTY).alias("penalty")
+    )
+    posted = lg.post_ledger(whole, rows.filter(F.col("_known").isNull()).select(*TXN_COLUMNS))
     snap = Snapshot(spark, "daily_ledger_posting", out)
-    posted = snap.save("postings", lg.post_ledger(bank, batch))
+    posted = snap.save("postings", posted.unionByName(again, allowMissingColumns=True))
+    snap.save("rejected", posted.filter(F.col("verdict") != lg.ACCEPTED))
 
     accepted = posted.filter(F.col("verdict") == lg.ACCEPTED).select(*TXN_COLUMNS)
     high, normal = route_high_value(bank, threshold, rows=accepted)
-    snap.save("txns", c.with_txn_month(normal), partition_by=["txn_month"], sort_within=["tno"])
-    snap.save("high_value_txns", high)
-    snap.save("rejected", posted.filter(F.col("verdict") != lg.ACCEPTED))
+    snap.save_bank(
+        bank,
+        done=["txn_batch"],
+        txns=ledger(bank).unionByName(normal),
+        high_value_txns=bank.high_value_txns.unionByName(high),
+        accounts=c.replace_balances(bank.accounts, lg.closing_balances(posted)),
+    )
+    return posted
+
 
-    closing = lg.closing_balances(posted).select(
-        "acid", F.col("cbal").alias("_cbal"), F.col("ubal").alias("_ubal")
+def month_end_catch_up(
+    spark: SparkSession, path: str, month_start: str = "2024-02-01", out: str | None = None
+) -> DataFrame:
+    """Post the arrivals dated before ``month_start`` first and all others after them, the second run
+    on the bank that the first one wrote.
+
+    Returns, per account of the master, the rows that each run posted, the penalties of both and the
+    final balances."""
+    ensure_checkpoint_dir(spark)
+    snap = Snapshot(spark, "month_end_catch_up", out)
+    batch = snap.save("numbered", c.number_batch(c.with_high_value(load_bank(spark, path)), share_copies=True))
+    late = F.coalesce(F.col("dot") < F.lit(month_start).cast("timestamp_ntz"), F.lit(False))
+    first, second = f"{snap.path}/late", f"{snap.path}/day"
+    runs = daily_ledger_posting(spark, path, out=first, batch=batch.filter(late)).withColumn("_late", F.lit(True)).unionByName(
+        daily_ledger_posting(spark, first, out=second, batch=batch.filter(~late)).withColumn("_late", F.lit(False))
     )
-    accounts = bank.accounts.join(closing, "acid", "left").select(
-        *[
-            F.coalesce(F.col(f"_{col}"), F.col(col)).cast("decimal(19,4)").alias(col)
-            if col in ("cbal", "ubal") else F.col(col)
-            for col in bank.accounts.columns
-        ]
+    per_account = runs.filter(F.col("verdict") == lg.ACCEPTED).groupBy("acid").agg(
+        F.count_if("_late").alias("late_posted"), F.count_if(~F.col("_late")).alias("day_posted"), F.sum("penalty").alias("penalties")
+    )
+    zero = F.lit(0)
+    return account_master(load_bank(spark, second), ["acid", "cbal", "ubal"]).join(per_account, "acid", "left").select(
+        "acid",
+        F.coalesce("late_posted", zero).cast("long").alias("late_posted"),
+        F.coalesce("day_posted", zero).cast("long").alias("day_posted"),
+        F.coalesce("penalties", zero).cast(PENALTY).alias("penalties"),
+        F.col("cbal").cast(TOTAL).alias("cbal"),
+        F.col("ubal").cast(TOTAL).alias("ubal"),
     )
-    snap.save("accounts", accounts)
-    return posted
 
 
 def integrity_audit(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -96,14 +128,19 @@ def loan_statement_run(spark: SparkSession, path: str, out: str | None = None) -
 
 
 def amendment_run(spark: SparkSession, path: str, pct: int = 10, out: str | None = None) -> DataFrame:
-    """Apply requested amount changes in order, refusing teller changes over ``pct`` percent; write
-    the amended ledger rows (which supersede the stored rows by ``tno``), the accounts moved by the
-    accepted differences and the refused changes; return one outcome per change."""
+    """Apply requested amount changes in order, refusing teller changes over ``pct`` percent; write a
+    complete new bank with the amended ledger, the accounts moved by the accepted differences and no
+    open requests, and beside it the refused changes; return one outcome per change."""
     bank = load_bank(spark, path)
     outcomes, amended, balances = lg.apply_amendments(bank, pct)
     snap = Snapshot(spark, "amendment_run", out)
     saved = snap.save("amendment_outcomes", outcomes)
     snap.save("quarantine", saved.filter(F.col("outcome") != "APPLIED"))
-    snap.save("amended_txns", c.with_txn_month(amended), partition_by=["txn_month"], sort_within=["tno"])
-    snap.save("account_balances", balances)
+    amended = snap.save("amended_txns", amended)
+    snap.save_bank(
+        bank,
+        done=["txn_amendments"],
+        txns=c.delete_rows(ledger(bank), amended, "tno").unionByName(amended),
+        accounts=c.replace_balances(bank.accounts, balances),
+    )
     return saved

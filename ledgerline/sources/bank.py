@@ -6,6 +6,7 @@ it uses, and Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions.codes import code
-from ledgerline.schema import CODE_COLUMNS, TABLES
+from ledgerline.schema import CODE_COLUMNS, TABLES, TXN_COLUMNS
 
 # Ledger-shaped tables may be stored in txn_month directories (first day of dot's month).
 MONTH_PARTITIONED = frozenset({"txns", "txn_batch"})
@@ -65,6 +66,27 @@ class Bank:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the snapshot holds table ``name``."""
+        return self._if_stored(lambda: self.table(name)) is not None
+
+    @cached_property
+    def high_value_txns(self) -> DataFrame:
+        """Posted transactions kept apart from the ledger for their amount; none in a bank without that table."""
+        stored = self._if_stored(lambda: self.spark.read.parquet(self.location("high_value_txns")))
+        if stored is None:
+            return self.spark.createDataFrame([], TABLES["txns"])
+        return stored.select(*TXN_COLUMNS)
+
+    @staticmethod
+    def _if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+        try:
+            return read()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def with_table(self, name: str, df: DataFrame) -> "Bank":
         """A copy of this bank in which ``name`` is replaced by ``df`` (e.g. a derived ledger)."""
         other = Bank(self.spark, self.path, self.normalise, self._locations)

@@ -205,8 +205,9 @@ def test_daily_posting_conserves_rows(spark, sf_dir, scratch):
     assert posted.count() == batch_rows
     assert posted.filter(F.col("tno").isNull()).count() == 0
     accepted = posted.filter(F.col("verdict") == "ACCEPTED").count()
-    written = spark.read.parquet(f"{out}/txns.parquet").count() + spark.read.parquet(f"{out}/high_value_txns.parquet").count()
-    assert accepted == written
+    before, after = load_bank(spark, sf_dir), load_bank(spark, out)
+    new = after.txns.select("tno").unionByName(after.high_value_txns.select("tno")).join(before.txns, "tno", "left_anti")
+    assert accepted == new.count() == new.distinct().count()
     assert spark.read.parquet(f"{out}/rejected.parquet").count() == batch_rows - accepted
 
 
