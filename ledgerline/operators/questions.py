@@ -911,3 +911,37 @@ x AS (SELECT m.*, coalesce(last.d, m.doo) AS last_active FROM master m
 SELECT acid, name, upper(rtrim(brid)) AS brid, upper(rtrim(pid)) AS pid, last_active,
        CAST((2024 - year(last_active)) * 12 + 1 - month(last_active) AS INTEGER) AS idle_months
 FROM x WHERE last_active IS NOT NULL AND (2024 - year(last_active)) * 12 + 1 - month(last_active) >= 12""")
+
+
+# --- split cash deposits --------------------------------------------------------------------------
+
+def split_cash_deposits(bank, threshold: int = 50000) -> DataFrame:
+    """Holders whose cash deposits of one day pass ``threshold`` only together, over all their
+    accounts and branches: each deposit stays within it, so none reaches the high-value table."""
+    amount = F.col("txnamt")
+    small = (code("txntype") == CASH_DEPOSIT) & (amount > 0) & (amount <= threshold)
+    per_account = (
+        ledger(bank, ["acid", "dot", "brid", "txnamt"], small & F.col("acid").isNotNull() & F.col("dot").isNotNull())
+        .groupBy("acid", F.col("dot").cast("date").alias("day"), code("brid").alias("brid"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("txnamt").alias("total"))
+    )
+    holders = account_master(bank, ["acid", "name"]).filter(F.col("name").isNotNull())
+    return (
+        per_account.join(holders, "acid")
+        .groupBy(text_key("name").alias("name"), "day")
+        .agg(
+            F.sum("n").alias("deposits"),
+            F.count_distinct("acid").alias("accounts"),
+            F.count_distinct("brid").alias("branches"),
+            F.sum("total").cast(TOTAL).alias("total"),
+        )
+        .filter(F.col("total") > threshold)
+    )
+
+
+SPLIT_CASH_DEPOSITS_SQL = with_base("""
+SELECT upper(rtrim(m.name)) AS name, CAST(l.dot AS DATE) AS day, count(*) AS deposits,
+       count(DISTINCT l.acid) AS accounts, count(DISTINCT upper(rtrim(l.brid))) AS branches, sum(l.txnamt) AS total
+FROM ledger l JOIN master m ON m.acid = l.acid
+WHERE upper(rtrim(l.txntype)) = 'CD' AND l.txnamt > 0 AND l.txnamt <= 50000 AND l.dot IS NOT NULL AND m.name IS NOT NULL
+GROUP BY 1, 2 HAVING sum(l.txnamt) > 50000""")

@@ -41,3 +41,4 @@ accounts_total = bank_job(q.accounts_total)
 account_counts_all_levels = bank_job(q.account_counts_all_levels)
 branch_daily_cash_flow = bank_job(q.branch_daily_cash_flow)
 dormant_accounts = bank_job(q.dormant_accounts)
+split_cash_deposits = bank_job(q.split_cash_deposits)

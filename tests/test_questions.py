@@ -79,6 +79,9 @@ CASES = {
     "dormant_accounts": (jq.dormant_accounts, q.DORMANT_ACCOUNTS_SQL,
                          "acid bigint, name string, brid string, pid string, last_active timestamp_ntz, "
                          "idle_months int"),
+    "split_cash_deposits": (jq.split_cash_deposits, q.SPLIT_CASH_DEPOSITS_SQL,
+                            "name string, day date, deposits bigint, accounts bigint, branches bigint, "
+                            "total decimal(38,4)"),
 }
 
 
