@@ -3,7 +3,7 @@
 Each rule returns the offending (or computed) rows of a whole table instead of refusing one insert
 at a time: a rule that rejects becomes a quarantine with a reason, a rule that charges becomes a
 penalty table.  Order-dependent rules (daily and monthly counts) number rows with a window on
-``(account, period)`` ordered by ``dot, tno``, splitting heavy accounts into hourly chunks.
+``(account, period)`` ordered by ``dot, tno``, in hourly chunks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerline.functions import as_timestamp, code, signed_amount
 from ledgerline.functions.dates import month_start
 from ledgerline.operators.base import account_master, ledger, ledger_for
 from ledgerline.operators.oracle_sql import with_base
-from ledgerline.operators.skew import heavy_keys, hour_chunk, max_group_rows, ordered_running
+from ledgerline.operators.skew import hour_chunk, ordered_running
 from ledgerline.schema import (
     CASH_DEPOSIT,
     CASH_WITHDRAWAL,
@@ -179,9 +179,8 @@ WHERE a.uid IN (SELECT uid FROM users WHERE upper(rtrim(desgn)) = 'TELLER')
 def _numbered(bank, txntype: str, period: Column, period_name: str, limit: int) -> DataFrame:
     cond = (code("txntype") == txntype) & F.col("acid").isNotNull() & F.col("dot").isNotNull()
     rows = ledger(bank, ["acid", "dot"], cond).withColumn(period_name, period)
-    heavy = heavy_keys(bank.txns.filter(cond), "acid", max_group_rows(bank.spark))
     numbered = ordered_running(
-        rows, ["acid", period_name], ["dot", "tno"], number="seq", chunk=hour_chunk("dot"), heavy=heavy
+        rows, ["acid", period_name], ["dot", "tno"], number="seq", chunk=hour_chunk("dot")
     )
     return numbered.filter(F.col("seq") > limit).select("tno", "acid", period_name, "seq")
 

@@ -1,17 +1,15 @@
 """Ordered numbering and running sums that survive heavy keys.
 
 A window ``PARTITION BY acid ORDER BY dot`` puts all rows of one account into one task.  One
-corporate account can hold a large share of all transactions, so for such *heavy* keys the rows are
-split into consecutive time chunks (hours of ``dot``):
+corporate account can hold a large share of all transactions, so every key's rows are split into
+consecutive time chunks (hours of ``dot``):
 
 1. number and sum rows inside each ``(key, chunk)`` window - many small, parallel sorts;
-2. aggregate per ``(key, chunk)`` (partial aggregation, tiny output) and prefix-sum the chunk
-   totals per key - the chunk table has at most one row per hour per heavy key;
+2. aggregate per ``(key, chunk)`` (partial aggregation) and prefix-sum the chunk totals per key - the
+   chunk table has at most one row per key and hour;
 3. add each chunk's offset back.
 
-Normal keys keep a single chunk, so for them this is the plain window.  Heavy keys are found by a
-count on a cheap projection of the input; the list is capped, and keys beyond the cap simply take
-the plain path, so the choice affects speed only, never results.
+Busy and idle accounts take the same path, so no counting pass has to tell them apart.
 """
 
 from __future__ import annotations
@@ -59,17 +57,16 @@ def ordered_running(
     number: str | None = None,
     sums: Mapping[str, Column] | None = None,
     chunk: Column | None = None,
-    heavy: Sequence | None = None,
     totals: bool = False,
 ) -> DataFrame:
     """Add ``number`` (1, 2, ... within ``keys`` by ``order``) and running sums ``sums``; with
     ``totals`` also ``<name>_total``, each sum over the whole key.
 
-    ``chunk`` must be non-null and non-decreasing along ``order`` within a key; it is used to split
-    the keys listed in ``heavy`` (values of the first key column).  Summed values must be non-null.
+    ``chunk`` must be non-null and non-decreasing along ``order`` within a key; without it, each key
+    is one window.  Summed values must be non-null.
     """
     sums = dict(sums or {})
-    if not heavy or chunk is None:
+    if chunk is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*keys)
@@ -82,10 +79,7 @@ def ordered_running(
                 out = out.withColumn(f"{name}_total", F.sum(value).over(whole))
         return out
 
-    lead = keys[0]
-    d = df.withColumn(
-        "_chunk", F.when(F.col(lead).isin(list(heavy)), chunk).otherwise(F.lit(0).cast("long"))
-    )
+    d = df.withColumn("_chunk", chunk)
     parts = [*keys, "_chunk"]
     w = Window.partitionBy(*parts).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

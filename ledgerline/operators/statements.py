@@ -2,8 +2,8 @@
 
 The stored ``cbal`` is the *current* balance, so a statement's opening balance is ``cbal`` minus the
 signed sum of every kept transaction from the period start onwards (later and future-dated rows
-included).  Lines are numbered per account by ``dot, tno`` and carry a running balance; heavy
-accounts are numbered in hourly chunks (see :mod:`ledgerline.operators.skew`).
+included).  Lines are numbered per account by ``dot, tno`` and carry a running balance,
+computed in hourly chunks (see :mod:`ledgerline.operators.skew`).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerline.functions.dates import in_period
 from ledgerline.operators.base import account_master, ledger
 from ledgerline.operators.oracle_sql import with_base
 from ledgerline.operators.rules import DEFAULT_MINIMUMS, minimum_for
-from ledgerline.operators.skew import heavy_keys, hour_chunk, max_group_rows, ordered_running
+from ledgerline.operators.skew import hour_chunk, ordered_running
 from ledgerline.schema import CASH_DEPOSIT, CASH_WITHDRAWAL, CHEQUE_DEPOSIT, TOTAL, TXN_TYPES
 
 LINES_PER_PAGE = 50
@@ -74,15 +74,12 @@ def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFra
     """Lines with the account's ``pid``.  The period's rows and the later rows are read as two
     disjoint ranges; the period total per account comes from the period rows themselves (the same
     de-duplication exchange serves both), so every ledger row is read and shuffled once."""
-    _, end = period_bounds(as_of)
     in_period_rows = _kept_rows(bank, as_of, acids, "period")
     later = _kept_rows(bank, as_of, acids, "after")
     # Opening = cbal - (rows after the period) - (rows of the period); the second part is the
     # period total that the line numbering below computes anyway.
     after_period = _openings(bank, later, acids, opening).select("acid", "pid", "opening_balance")
     period = in_period_rows.join(after_period, "acid")
-    probe = bank.txns.filter(_kept_condition(bank, period_bounds(as_of)[0]) & (F.col("dot") < end))
-    heavy = heavy_keys(probe, "acid", max_group_rows(bank.spark))
     lines = ordered_running(
         period,
         ["acid"],
@@ -90,7 +87,6 @@ def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFra
         number="line_no",
         sums={"_cum": F.col("_signed")},
         chunk=hour_chunk("dot"),
-        heavy=heavy,
         totals=True,
     )
     start_balance = F.col("opening_balance") - (F.lit(0) if opening == "zero" else F.col("_cum_total"))

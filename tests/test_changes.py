@@ -1,4 +1,4 @@
-"""Table changes, snapshot writes, schema refusal and the heavy-account split."""
+"""Table changes, snapshot writes, schema refusal and numbering in chunks."""
 
 from __future__ import annotations
 
@@ -96,26 +96,21 @@ def test_scan_normalises_codes_idempotently(spark, sf_dir):
     assert txns.count() == spark.read.parquet(f"{sf_dir}/txns.parquet").count()
 
 
-def test_heavy_keys_split_gives_the_plain_window_result(spark, sf_dir):
+def test_chunked_numbering_gives_the_plain_window_result(spark, sf_dir):
     bank = load_bank(spark, sf_dir)
     rows = r.ledger(bank, ["acid", "dot", "txnamt"], F.col("acid").isNotNull() & F.col("dot").isNotNull()
                     & F.col("txnamt").isNotNull())
-    heavy = [row.acid for row in rows.groupBy("acid").count().orderBy(F.desc("count")).limit(3).collect()]
     args = dict(keys=["acid"], order=["dot", "tno"], number="n", sums={"s": F.col("txnamt")})
     plain = ordered_running(rows, **args)
-    split = ordered_running(rows, chunk=hour_chunk("dot"), heavy=heavy, **args)
+    split = ordered_running(rows, chunk=hour_chunk("dot"), **args)
     assert rows_of(plain.select("tno", "n", "s")) == rows_of(split.select("tno", "n", "s"))
 
 
-def test_statement_lines_with_every_account_split(spark, sf_dir, duck_sf):
-    spark.conf.set("ledgerline.skew.max_group_rows", "1")
-    try:
-        lines = st.statement_lines(load_bank(spark, sf_dir), "2024-01-31 18:00:00")
-        assert_same_rows(lines, duck_sf, st.STATEMENT_LINES_SQL)
-        rule = r.excess_withdrawals(load_bank(spark, sf_dir))
-        assert_same_rows(rule, duck_sf, r.EXCESS_WITHDRAWALS_SQL)
-    finally:
-        spark.conf.unset("ledgerline.skew.max_group_rows")
+def test_numbered_rows_match_sql(spark, sf_dir, duck_sf):
+    lines = st.statement_lines(load_bank(spark, sf_dir), "2024-01-31 18:00:00")
+    assert_same_rows(lines, duck_sf, st.STATEMENT_LINES_SQL)
+    rule = r.excess_withdrawals(load_bank(spark, sf_dir))
+    assert_same_rows(rule, duck_sf, r.EXCESS_WITHDRAWALS_SQL)
 
 
 def test_hand_cases_from_the_rule_book(spark, scratch):
