@@ -15,12 +15,23 @@ from ledgerline.operators import loans as lo
 from ledgerline.operators import statements as st
 from ledgerline.operators.audit import integrity_violations
 from ledgerline.operators.base import account_master, ledger
+from ledgerline.operators.customers import customer_links, customers
+from ledgerline.operators.deletes import delete_masters
 from ledgerline.operators.rules import route_high_value
 from ledgerline.plans.output import Snapshot, ensure_checkpoint_dir
 from ledgerline.plans.params import resolve
 from ledgerline.schema import PENALTY, TOTAL, TXN_COLUMNS
 from ledgerline.sources.bank import load_bank
 
+#: Standing request to delete unused master records: a table and its keys per request.
+DELETE_REQUESTS = (
+    ("regions", (1, 7)),
+    ("regions", (7, 99)),
+    ("products", ("SB", "ZZ")),
+    ("branches", ("BR1", "BR12")),
+    ("users", (100000, 99000001)),
+)
+
 
 def daily_ledger_posting(
     spark: SparkSession, path: str, threshold: int = 50000, out: str | None = None, batch: DataFrame | None = None
@@ -144,3 +155,21 @@ def amendment_run(spark: SparkSession, path: str, pct: int = 10, out: str | None
         accounts=c.replace_balances(bank.accounts, balances),
     )
     return saved
+
+
+def customer_master_run(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Build the customer table: write one row per holder and each account's customer; return the customers."""
+    bank = load_bank(spark, path)
+    snap = Snapshot(spark, "customer_master_run", out)
+    snap.save("customer_accounts", customer_links(bank))
+    return snap.save("customers", customers(bank))
+
+
+def delete_masters_run(spark: SparkSession, path: str, requests=DELETE_REQUESTS, out: str | None = None) -> DataFrame:
+    """Carry out delete requests on regions, branches, products and users, each whole or not at all; write
+    the four tables without the deleted records; return one outcome per request and record."""
+    outcomes, remaining = delete_masters(load_bank(spark, path), requests)
+    snap = Snapshot(spark, "delete_masters_run", out)
+    for name, rows in remaining.items():
+        snap.save(name, rows)
+    return snap.save("delete_outcomes", outcomes)

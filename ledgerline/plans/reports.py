@@ -7,6 +7,7 @@ from ledgerline.plans.params import bank_job
 statement_lines = bank_job(st.statement_lines)
 statement_summary = bank_job(st.statement_summary)
 below_minimum_dates = bank_job(st.below_minimum_dates)
+monthly_balances = bank_job(st.monthly_balances)
 render_statements = bank_job(st.render_statements)
 loan_terms = bank_job(lo.loan_terms)
 loan_schedule = bank_job(lo.loan_schedule)
