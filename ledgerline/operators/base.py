@@ -73,3 +73,14 @@ def account_master(bank, cols: Sequence[str] | None = None) -> DataFrame:
     """Accounts with exact copies collapsed and ambiguous ``acid`` values left out."""
     master = single_version(bank.accounts, "acid")
     return master.select(*_cols(cols, "acid", master.columns)) if cols else master
+
+
+def per_row(accounts: DataFrame) -> DataFrame:
+    """``accounts`` for a join with single transactions, where one account may own a large share of them.
+
+    Spark splits such an account's partition only if both inputs come straight from a shuffle made for the
+    join.  De-duplicated accounts are already partitioned by ``acid`` and would skip that shuffle; a
+    computed ``acid`` (all bits inverted twice) brings it back.  It moves accounts only, which are few
+    beside their transactions.  A step after the join that groups by ``acid`` and other columns must
+    repartition first, or it would rely on the join keeping each account in one task."""
+    return accounts.withColumn("acid", F.bitwise_not(F.bitwise_not("acid")))

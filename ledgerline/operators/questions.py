@@ -30,7 +30,7 @@ from ledgerline.functions import (
 from ledgerline.functions.codes import text_key
 from ledgerline.functions.dates import day_start, in_period, month_index
 from ledgerline.functions.money import exact_ratio, round_half_up
-from ledgerline.operators.base import account_master, ledger
+from ledgerline.operators.base import account_master, ledger, per_row
 from ledgerline.operators.oracle_sql import half_up_div, with_base
 from ledgerline.schema import (
     CASH_DEPOSIT,
@@ -721,7 +721,7 @@ def _away(bank, same_region: bool) -> DataFrame:
         bank.txns.filter(F.col("acid").isNotNull() & F.col("brid").isNotNull()).select(*TXN_COLUMNS)
     )
     joined = (
-        rows.join(m, "acid")
+        rows.join(per_row(m), "acid")
         .filter(F.col("brid") != F.col("home_brid"))
         .join(here, "brid")
         .join(home, "home_brid")
@@ -729,7 +729,7 @@ def _away(bank, same_region: bool) -> DataFrame:
     region = (F.col("txn_rid") == F.col("home_rid")) if same_region else (
         F.col("txn_rid") != F.col("home_rid")
     )
-    return joined.filter(region).select(*TXN_COLUMNS, "home_brid", "name").distinct()
+    return joined.filter(region).select(*TXN_COLUMNS, "home_brid", "name").repartition("tno").distinct()
 
 
 def away_same_region(bank) -> DataFrame:

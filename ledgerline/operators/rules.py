@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import as_timestamp, code, signed_amount
 from ledgerline.functions.dates import month_start
-from ledgerline.operators.base import account_master, ledger, ledger_for
+from ledgerline.operators.base import account_master, ledger, ledger_for, per_row
 from ledgerline.operators.oracle_sql import with_base
 from ledgerline.operators.skew import hour_chunk, ordered_running
 from ledgerline.schema import (
@@ -115,9 +115,10 @@ def inactive_account_txns(bank) -> DataFrame:
     # Row-wise up to the end, so copies are collapsed after the filter, over flagged rows only.
     return (
         bank.txns.select("tno", "acid")
-        .join(status, "acid", "left")
+        .join(per_row(status), "acid", "left")
         .filter(F.col("status").isNull() | (F.col("status") != OPEN))
         .select("tno", "acid", "status")
+        .repartition("tno")
         .distinct()
     )
 
@@ -130,7 +131,7 @@ WHERE m.status IS NULL OR upper(rtrim(m.status)) <> 'O'""")
 
 def _batch_withdrawals(bank) -> DataFrame:
     cbal = account_master(bank, ["acid", "cbal"])
-    return bank.txn_batch.filter(code("txntype") == CASH_WITHDRAWAL).join(cbal, "acid", "inner")
+    return bank.txn_batch.filter(code("txntype") == CASH_WITHDRAWAL).join(per_row(cbal), "acid", "inner")
 
 
 def insufficient_funds(bank) -> DataFrame:

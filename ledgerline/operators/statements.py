@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import add_months, code, month_start, round_half_up, signed_amount
 from ledgerline.functions.dates import in_period
 from ledgerline.functions.money import exact_ratio
-from ledgerline.operators.base import account_master, ledger
+from ledgerline.operators.base import account_master, ledger, per_row
 from ledgerline.operators.oracle_sql import half_up_div, with_base
 from ledgerline.operators.rules import DEFAULT_MINIMUMS, minimum_for
 from ledgerline.operators.skew import hour_chunk, ordered_running
@@ -80,16 +80,15 @@ def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFra
     # Opening = cbal - (rows after the period) - (rows of the period); the second part is the
     # period total that the line numbering below computes anyway.
     after_period = _openings(bank, later, acids, opening).select("acid", "pid", "opening_balance")
-    period = in_period_rows.join(after_period, "acid")
     lines = ordered_running(
-        period,
+        in_period_rows,
         ["acid"],
         ["dot", "tno"],
         number="line_no",
         sums={"_cum": F.col("_signed")},
         chunk=hour_chunk("dot"),
         totals=True,
-    )
+    ).join(per_row(after_period), "acid")
     start_balance = F.col("opening_balance") - (F.lit(0) if opening == "zero" else F.col("_cum_total"))
     return lines.withColumn("opening_balance", start_balance).select(
         "acid",

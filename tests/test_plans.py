@@ -5,10 +5,15 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.operators import ledger as lg
+from ledgerline.operators import questions as q
+from ledgerline.operators import rules as r
+from ledgerline.operators import statements as st
 from ledgerline.plans import questions as jq
 from ledgerline.plans import reports as jrep
 from ledgerline.plans import rules as jr
 from ledgerline.plans import views as jv
+from ledgerline.sources.bank import load_bank
 
 
 def _plan(df) -> str:
@@ -73,3 +78,44 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def test_branch_rank_is_limited_before_the_shuffle(spark, sf_dir):
     plan = _plan(jq.branch_second_row(spark, sf_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.fixture
+def split_small_partitions(spark):
+    """Settings under which the busy account of a small bank counts as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("name", ["inactive_account_txns", "validate_batch", "away_same_region", "statement_lines"])
+def test_busy_account_is_split_in_joins_with_its_master_row(spark, sf_dir, scratch, split_small_partitions, name):
+    # The ledger in many files, as a large one is: Spark splits a partition between the tasks that wrote it.
+    bank = load_bank(spark, sf_dir)
+    rows = bank.txns.repartition(12)
+    path = f"{scratch}/many-files-{name}"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    bank = bank.with_table("txns", rows).with_table("txn_batch", rows)
+    result = {
+        "inactive_account_txns": lambda: r.inactive_account_txns(bank),
+        "validate_batch": lambda: lg.validate(bank),
+        "away_same_region": lambda: q.away_same_region(bank),
+        "statement_lines": lambda: st.statement_lines(bank, "2024-01-31 18:00:00"),
+    }[name]()
+    result.collect()
+    assert "skew=true" in _plan(result)
