@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pickle
+import unicodedata
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +47,22 @@ def plain(text: bytes) -> bytes:
     return text.translate(_PLAIN)
 
 
+@lru_cache(maxsize=1)
+def word_characters() -> np.ndarray:
+    """Whether each code point is a letter, mark or digit."""
+    return np.fromiter((unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)), bool, 0x110000)
+
+
+def caseless(text: bytes) -> bytes:
+    """``text`` folded for matching words of any script: without case, accents composed, and blanks for
+    all characters that are no letter, mark or digit.  Offsets may change, the number of words does not."""
+    if text.isascii():
+        return plain(text)
+    folded = unicodedata.normalize("NFC", text.decode("utf-8", "replace").casefold())
+    codes = np.frombuffer(folded.encode("utf-32-le"), "<u4")
+    return np.where(word_characters()[codes], codes, 32).astype("<u4").tobytes().decode("utf-32-le").encode()
+
+
 class Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerline.llm.common import as_bytes, plain, read_table
+from ledgerline.llm.common import as_bytes, caseless, read_table
 
 SHORTEST_TILE = 5
 MIN_COVERAGE = 0.5
@@ -101,7 +101,7 @@ class ItemIndex:
         self.numbers: dict[bytes, int] = {}
         self.items, seeds, owners = [], [], []
         for i, text in enumerate(texts):
-            words = plain(text.encode()).split()
+            words = caseless(text.encode()).split()
             self.items.append(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int64))
             seeds.append(np.unique(window_hashes(self.items[-1], shortest)))
             owners.append(np.full(len(seeds[-1]), i))
@@ -111,7 +111,7 @@ class ItemIndex:
 
     def search(self, text: bytes | None) -> list[dict]:
         """Items covered enough by the tiles they share with ``text``; ``item`` is the place in the block."""
-        words = plain(text or b"").split()
+        words = caseless(text or b"").split()
         if len(words) < self.shortest or not len(self.seeds):
             return []
         numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))

@@ -6,6 +6,7 @@ All texts, addresses and keys here are made up for the tests.
 from __future__ import annotations
 
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -144,6 +145,16 @@ def test_leaks(spark, docs, empty):
     assert decontamination.drop_contaminated(empty, items).count() == 0
 
 
+def test_leaks_in_capitals_and_other_punctuation(spark):
+    item = "La canción «única» del niño llegó después, según la tradición de aquella región, straße"
+    copies = [item.upper(), item.replace("«", "“").replace("»", "”…"), unicodedata.normalize("NFD", item)]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(copies)], SCHEMA)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.coverage) for r in found} == {(0, 1.0), (1, 1.0), (2, 1.0)}
+    assert decontamination.drop_contaminated(docs, items).count() == 0
+
+
 def test_packing_round_trip(docs, rows, empty, tokenizer_file):
     from tokenizers import Tokenizer
 
