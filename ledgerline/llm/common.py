@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import unicodedata
 from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def shipped_text(name: str) -> str:
+    """A text file of the package's ``data`` folder."""
+    return files("ledgerline.llm").joinpath("data", name).read_text("utf-8")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the session's shared checkpoint folder, so a lost executor costs no rerun."""
     ensure_checkpoint_dir(df.sparkSession)

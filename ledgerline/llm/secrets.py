@@ -1,7 +1,7 @@
 """Finding secrets: known formats, and strings that look random to two character Markov models.
 
-One model is trained on random strings, the other on ordinary identifiers; a long string is a
-secret when the first explains it so much better that the log-likelihood ratio passes a threshold.
+One model is that of random strings in the usual encodings, the other is trained on ordinary
+identifiers; a long string is a secret when the first explains it so much better that the log-likelihood ratio passes a threshold.
 All of it is column expressions.
 """
 
@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table
+from ledgerline.llm.common import read_table, shipped_text
 
 
 class Format(NamedTuple):
@@ -42,9 +43,20 @@ MIN_RATIO = 12.0
 RANDOM = "random"
 IDENTIFIER = "[A-Za-z_]{8,}"
 MASK = "[SECRET]"
-_CODES, PRINTABLE = 128, 95
-#: Weight, in observations, of a character's frequency without context.
-PRIOR = 5.0
+_CODES = 128
+#: Characters of a scored string, and the encodings in which keys are written: base 16, 32, 36, 62 and 64.
+CHARACTERS = digits + ascii_lowercase + ascii_uppercase + "+/_=-"
+_ALNUM = digits + ascii_lowercase + ascii_uppercase
+ENCODINGS = (
+    digits + "abcdef", digits + "ABCDEF", ascii_lowercase + "234567", ascii_uppercase + "234567",
+    digits + ascii_lowercase, digits + ascii_uppercase, _ALNUM, _ALNUM + "+/", _ALNUM + "-_",
+)
+#: Weight of a character's frequency without context, as a share of all pairs.
+PRIOR = 0.0002
+#: Chance of a character that a model does not expect.
+OTHER = 0.01
+#: Chance that ordinary text repeats a character (rules, fillers) or goes on to the next one (abc, 123).
+REPEAT, NEXT = 0.1, 0.05
 _SPAN = "struct<start:int,order:int,end:int,kind:string,value:string>"
 
 
@@ -79,41 +91,58 @@ def format_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(_spans(text, form, i) for i, form in enumerate(FORMATS))))
 
 
-def train_ratios(samples: DataFrame, text_col: str = "text", random_col: str = "random") -> str:
+def random_chances() -> dict[tuple[str, str], float]:
+    """Chance of each character after another in a random string, all encodings being equally likely."""
+    chances = {}
+    for a in CHARACTERS:
+        own = [e for e in ENCODINGS if a in e]
+        weight = sum(1 / len(e) for e in own)
+        for b in CHARACTERS:
+            expected = sum(1 / len(e) ** 2 for e in own if b in e) / weight if own else 1 / len(CHARACTERS)
+            chances[a, b] = (1 - OTHER) * expected + OTHER / len(CHARACTERS)
+    return chances
+
+
+def ordinary_chances(*samples: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
+    """Chance of each character after another, from the pair counts of samples that weigh the same.
+
+    Only shares of the counts matter, so more text of the same kind changes nothing.
+    """
+    samples = [counts for counts in samples if counts]
+    shares, before, after = Counter(), Counter(), Counter()
+    for counts in samples:
+        total = sum(counts.values()) * len(samples)
+        for pair, n in sorted(counts.items()):
+            shares[pair] += n / total
+    for (a, b), share in shares.items():
+        before[a] += share
+        after[b] += share
+    chances = {}
+    for a in CHARACTERS:
+        for b in CHARACTERS:
+            alone = (1 - OTHER) * after[b] + OTHER / len(CHARACTERS)
+            seen = (shares[a, b] + PRIOR * alone) / (before[a] + PRIOR)
+            chances[a, b] = (1 - REPEAT - NEXT) * seen + REPEAT * (a == b) + NEXT * (ord(b) == ord(a) + 1)
+    return chances
+
+
+def train_ratios(words: DataFrame, text_col: str = "text") -> str:
     """Log-likelihood ratios (random over ordinary) of each ASCII character after another.
 
-    ``samples`` are labelled strings; null ones are left out.  Estimates lean on the character's
-    frequency alone, and that on all printable ones, so a class without samples is taken as uniform.  The table has 128 x 128 entries
-    whatever the input; it is returned as text, for use as a constant.
+    Ordinary strings are ``words`` (null ones are left out) and, with the same weight, the shipped
+    identifiers, which also have digits and separators.  The table has 128 x 128 entries whatever the
+    input; it is returned as text, for use as a constant.
     """
     text = F.col(text_col)
-    pairs = samples.where(F.length(text) > 1).select(
-        F.col(random_col).alias("random"),
-        F.explode(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, 2))).alias("pair"),
+    pairs = words.where(F.length(text) > 1).select(
+        F.explode(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, 2))).alias("pair")
     )
-    ascii_pairs = pairs.select("random", F.ascii("pair").alias("a"), F.ascii(F.substring("pair", 2, 1)).alias("b"))
-    rows = (
-        ascii_pairs.where(f"a < {_CODES} AND b < {_CODES}")
-        .groupBy("a", "b")
-        .agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary"))
-        .collect()
-    )
-    counts = {(r.a, r.b): (r.random, r.ordinary) for r in rows}
-    before, after = Counter(), Counter()
-    for (a, b), both in counts.items():
-        for model, n in enumerate(both):
-            before[a, model] += n
-            after[b, model] += n
-            after[None, model] += n
-
-    def chance(a: int, b: int, model: int) -> float:
-        alone = (after[b, model] + 0.5) / (after[None, model] + 0.5 * PRINTABLE)
-        return (counts.get((a, b), (0, 0))[model] + PRIOR * alone) / (before[a, model] + PRIOR)
-
-    def ratio(a: int, b: int) -> float:
-        return math.log(chance(a, b, 0) / chance(a, b, 1))
-
-    return ",".join(f"{ratio(a, b):.4g}" for a in range(_CODES) for b in range(_CODES))
+    candidates = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$"))
+    corpus = {(r.pair[0], r.pair[1]): r["count"] for r in candidates.groupBy("pair").count().collect()}
+    shipped = Counter(pair for line in shipped_text("identifiers.txt").split() for pair in zip(line, line[1:]))
+    likely, ordinary = random_chances(), ordinary_chances(corpus, shipped)
+    ratios = {(ord(a), ord(b)): math.log(likely[a, b] / ordinary[a, b]) for a, b in likely}
+    return ",".join(f"{ratios.get((a, b), 0):.4g}" for a in range(_CODES) for b in range(_CODES))
 
 
 def log_ratio(value: Column, table: Column) -> Column:
@@ -144,13 +173,9 @@ def secret_spans(text: Column, ratios: str) -> Column:
     return F.array_sort(F.concat(known, F.flatten(found)))
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Training strings of a corpus: keys found by their format are random, and the first long word
-    of each text is an ordinary identifier."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keys = F.transform(F.filter(format_spans(text), lambda s: s["kind"] != "assign"), lambda s: F.struct(s["value"].alias("text"), F.lit(True).alias("random")))
-    word = F.struct(F.regexp_extract(text, IDENTIFIER, 0).alias("text"), F.lit(False).alias("random"))
-    return docs.select(F.inline(F.array_append(keys, word)))
+def ordinary_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The first long word of each text, as a sample of the corpus's ordinary strings."""
+    return docs.select(F.regexp_extract(F.coalesce(F.col(text_col), F.lit("")), IDENTIFIER, 0).alias("text"))
 
 
 def _listed(spans: Column) -> Column:
@@ -161,16 +186,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``<id_col>`` and ``found``, the secrets of each row as an array of spans (``start``, ``order``
     of the kind, ``end``, ``kind``, ``value``).
 
-    The models are trained on ``docs`` itself, see :func:`labelled_strings`.  A null or empty text has
+    Ordinary strings are learned from ``docs`` too, see :func:`ordinary_words`.  A null or empty text has
     no spans; repeated rows give repeated results.
     """
-    ratios = train_ratios(labelled_strings(docs, text_col))
+    ratios = train_ratios(ordinary_words(docs, text_col))
     return docs.select(F.col(id_col), secret_spans(F.col(text_col), ratios).alias("found"))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret replaced by a mask; overlapping spans are masked as one."""
-    text, ratios = F.col(text_col), train_ratios(labelled_strings(docs, text_col))
+    text, ratios = F.col(text_col), train_ratios(ordinary_words(docs, text_col))
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])

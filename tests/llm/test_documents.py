@@ -211,6 +211,23 @@ def test_random_strings_are_secrets(spark):
     assert [(r.doc_id, r.found[0].start, r.found[0].end) for r in found] == [(99, 4, 44)]
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_corpus(spark):
+    words = spark.createDataFrame([(w,) for i in range(40) for w in prose(i, 30).split()] + [(KEY,), (None,)], "text string")
+    assert secrets.train_ratios(words) == secrets.train_ratios(words.crossJoin(spark.range(1000)).select("text"))
+
+
+def test_random_strings_of_any_encoding_and_ordinary_ones(spark):
+    pick = random.Random(8)
+    keys = ["".join(pick.choice(e) for _ in range(40)) for e in secrets.ENCODINGS for _ in range(20)]  # made-up keys
+    plain = [c * 20 for c in secrets.CHARACTERS] + ["-=" * 15, "+------------+------------+", "abcdefghijklmnopqrstuvwxyz"]
+    plain += ["src/main/java/com/example/OrderService2", "release-notes-for-version-2024-01-31", "MAX_RETRY_COUNT_V2_DEFAULT"]
+    hexes = [(1000 + i, f"{prose(i, 30)} {random.Random(i).randbytes(20).hex()}", "", "") for i in range(200)]
+    texts = spark.createDataFrame([*((i, f"see {t} here", "", "") for i, t in enumerate(keys + plain)), *hexes], SCHEMA)
+    found = {r.doc_id for r in secrets.find_secrets(texts).where("size(found) > 0 AND doc_id < 1000").collect()}
+    assert found == set(range(len(keys)))
+    assert secrets.mask_secrets(texts).where(F.col("doc_id") == len(keys)).first().text == f"see {plain[0]} here"
+
+
 def test_licenses(spark, docs):
     text = "é Code. Licensed under the new Apache License, Version 2.0. Released under the MIT License."
     found = license_scan.find_licenses(docs.union(spark.createDataFrame([(30, text, "", "")], SCHEMA))).collect()
