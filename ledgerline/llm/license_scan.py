@@ -7,7 +7,9 @@ alignment around that place gives the matched words and their span.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from functools import lru_cache
 from itertools import product, repeat
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerline.llm.common import as_bytes, plain, read_table
+from ledgerline.llm.common import as_bytes, caseless, read_table, shipped_text, word_characters
 from ledgerline.llm.decontamination import window_hashes
 
 #: A common run of RUN + WINDOW - 1 words always shares a fingerprint.
@@ -25,8 +27,16 @@ RUN, WINDOW = 3, 2
 BAND = 8
 MIN_COVERAGE = 0.8
 
+#: A long template is aligned only where one fingerprint per so many of its words lines up; a covered one has more.
+WORDS_PER_HIT = 20
+
+#: Licenses whose whole text is in ``data/licenses``.
+FULL_TEXTS = (
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "EPL-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1", "GPL-2",
+    "GPL-3", "ISC", "LGPL-2", "LGPL-2.1", "LGPL-3", "MIT", "MPL-1.1", "MPL-2.0", "OFL-1.1", "Unlicense",
+)
 #: Short notices by which works name their license, and the opening grants of two licenses.
-TEMPLATES: dict[str, list[str]] = {
+SHORT_NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "MIT": [
         "Released under the MIT License",
@@ -40,11 +50,43 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0"],
 }
-for _version in (2, 3):
-    for _prefix, _name in (("", "GPL"), ("Lesser ", "LGPL"), ("Affero ", "AGPL")):
-        TEMPLATES[f"{_name}-{_version}"] = [f"licensed under the GNU {_prefix}General Public License, version {_version}"]
-for _terms, _version in product(("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"), ("3.0", "4.0")):
-    TEMPLATES[f"CC-{_terms}-{_version}"] = [f"licensed under CC {_terms} {_version}"]
+_GNU = (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2", "2.1", "3")), ("AGPL", "Affero ", ("2", "3")))
+_GNU_HEADERS = (
+    "under the terms of the GNU {0}General Public License as published by the Free Software Foundation, either version {1} "
+    "of the License, or (at your option) any later version",
+    "under the terms of the GNU {0}General Public License version {1} as published by the Free Software Foundation",
+    "under the terms of the GNU {0}General Public License as published by the Free Software Foundation, version {1} of the License",
+)
+_GNU_WARRANTY = (
+    ". This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details."
+)
+_CC_TERMS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-{}", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-{}",
+}
+
+
+@lru_cache(maxsize=1)
+def license_templates() -> dict[str, list[str]]:
+    """Whole texts of licenses, the standard notices in files, and short ones, by license."""
+    found = defaultdict(list, {name: [*texts] for name, texts in SHORT_NOTICES.items()})
+    for name, prefix, versions in _GNU:
+        for version in versions:
+            headers = [h + w for h in _GNU_HEADERS for w in ("", _GNU_WARRANTY)]
+            short = "licensed under the GNU {0}General Public License, version {1}"
+            found[f"{name}-{version}"] += [t.format(prefix, version) for t in (short, *headers)]
+    for (terms, title), (version, no_changes, port) in product(
+        _CC_TERMS.items(), (("3.0", "NoDerivs", "Unported"), ("4.0", "NoDerivatives", "International"))
+    ):
+        title = f"Creative Commons {title.format(no_changes)} {version} {port}"
+        found[f"CC-{terms}-{version}"] += [f"licensed under CC {terms} {version}", f"licensed under a {title} License", f"{title} Public License"]
+    for notice in shipped_text("notices.txt").split("\n\n"):
+        name, text = notice.strip().split("\n", 1)
+        found[name].append(text)
+    for name in FULL_TEXTS:
+        found[name].append(shipped_text(f"licenses/{name}.txt"))
+    return dict(found)
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -89,7 +131,7 @@ class TemplateIndex:
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for name, texts in templates.items():
             for text in texts:
-                words = [self.numbers.setdefault(w, len(self.numbers)) for w in plain(text.encode()).split()]
+                words = [self.numbers.setdefault(w, len(self.numbers)) for w in caseless(text.encode()).split()]
                 hashes = window_hashes(np.array(words), RUN)
                 for at in winnow(hashes, WINDOW).tolist():
                     self.places[int(hashes[at])].append((len(self.templates), at))
@@ -97,9 +139,8 @@ class TemplateIndex:
         self.known = np.array(sorted(self.places), np.uint64)
 
     def scan(self, data: bytes | None) -> list[dict]:
-        """Notices in a text, by place; of overlapping ones the most covered, then the longest."""
-        folded = plain(data or b"")
-        words = folded.split()
+        """Notices in a text, by place; of overlapping ones that with most matched words less missing ones."""
+        words = caseless(data or b"").split()
         if len(words) < RUN or not len(self.known):
             return []
         numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
@@ -109,46 +150,42 @@ class TemplateIndex:
         if unknown.all():
             return []
         picked = winnow(hashes, WINDOW)
-        picked = picked[np.isin(hashes[picked], self.known)]
+        at = np.minimum(np.searchsorted(self.known, hashes[picked]), len(self.known) - 1)
+        picked = picked[self.known[at] == hashes[picked]]
+        hits = [(t, at - place) for at in picked.tolist() for t, place in self.places[int(hashes[at])]]
+        shifts = defaultdict(list)
+        for t, shift in sorted(hits):
+            shifts[t].append(shift)
         found, tried = [], set()
-        for at in picked.tolist():
-            for t, place in self.places[int(hashes[at])]:
-                shift = at - place
-                if any((t, near) in tried for near in range(shift - BAND // 2, shift + BAND // 2 + 1)):
-                    continue
-                tried.add((t, shift))
-                name, template = self.templates[t]
-                low = max(0, shift - BAND)
-                around = numbers[low : shift + len(template) + BAND].tolist()
-                matched, start, end = align(template, around, shift - low, BAND)
-                if matched >= self.min_coverage * len(template):
-                    found.append((-matched / len(template), -matched, low + start, low + end, name))
+        for t, shift in hits:
+            near = bisect_right(shifts[t], shift + BAND) - bisect_left(shifts[t], shift - BAND)
+            if near < len(self.templates[t][1]) // WORDS_PER_HIT:
+                continue
+            if any((t, near) in tried for near in range(shift - BAND // 2, shift + BAND // 2 + 1)):
+                continue
+            tried.add((t, shift))
+            name, template = self.templates[t]
+            low = max(0, shift - BAND)
+            around = numbers[low : shift + len(template) + BAND].tolist()
+            matched, start, end = align(template, around, shift - low, BAND)
+            if matched >= self.min_coverage * len(template):
+                found.append((len(template) - 2 * matched, -matched / len(template), low + start, low + end, name, matched))
         chosen: list[tuple] = []
         for one in sorted(found):
             if all(one[3] <= c[2] or c[3] <= one[2] for c in chosen):
                 chosen.append(one)
         if not chosen:
             return []
-        ends = self._offsets(folded, words, sorted({x for c in chosen for x in (c[2], c[3] - 1)}))
+        codes = np.frombuffer(data.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], word_characters()[codes], [False]))))  # of words, in turn
         return [
             {
-                "license": name, "coverage": -coverage, "matched_words": -matched,
-                "start": len(data[: ends[first][0]].decode()), "end": len(data[: ends[last - 1][1]].decode()),
+                "license": name, "coverage": -coverage, "matched_words": matched,
+                "start": int(edges[2 * first]), "end": int(edges[2 * last - 1]),
             }
-            for coverage, matched, first, last, name in sorted(chosen, key=lambda c: c[2])
+            for _, coverage, first, last, name, matched in sorted(chosen, key=lambda c: c[2])
         ]
 
-    @staticmethod
-    def _offsets(folded: bytes, words: list[bytes], wanted: list[int]) -> dict[int, tuple[int, int]]:
-        """Byte spans of some of the words."""
-        spans, at, wanted = {}, 0, set(wanted)
-        for i, word in enumerate(words[: max(wanted) + 1]):
-            at = folded.index(word, at)
-            if i in wanted:
-                spans[i] = (at, at + len(word))
-            at += len(word)
-        return spans
-
 
 _KIND = pa.struct(
     [("license", pa.string()), ("coverage", pa.float64()), ("matched_words", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
@@ -165,7 +202,7 @@ def _scan_udf(index: TemplateIndex):
 
 def find_licenses(
     docs: DataFrame,
-    templates: dict[str, list[str]] = TEMPLATES,
+    templates: dict[str, list[str]] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     min_coverage: float = MIN_COVERAGE,
@@ -173,11 +210,11 @@ def find_licenses(
     """``<id_col>, license, coverage, matched_words, start, end`` for each notice found.
 
     ``coverage`` is the share of the template's words that match; the span counts characters.  Words
-    are compared without case and punctuation.  A text may have several notices or none (null and
-    empty ones have none); templates of fewer than three words cannot be found.  The index is built
+    are compared without case and punctuation.  ``templates`` are those of :func:`license_templates`
+    unless given.  A text may have several notices or none (null and empty ones have none); templates of fewer than three words cannot be found.  The index is built
     from ``templates`` alone, so its size does not depend on the corpus.
     """
-    found = _scan_udf(TemplateIndex(templates, min_coverage))(F.col(text_col).cast("string"))
+    found = _scan_udf(TemplateIndex(license_templates() if templates is None else templates, min_coverage))(F.col(text_col).cast("string"))
     return docs.select(F.col(id_col), F.inline(found))
 
 

@@ -235,3 +235,22 @@ def test_licenses(spark, docs):
         (30, "Apache-2.0", "Licensed under the new Apache License, Version 2.0"),
         (30, "MIT", "Released under the MIT License"),
     }
+
+
+def test_standard_headers_and_whole_licenses():
+    index = license_scan.TemplateIndex(license_scan.license_templates(), license_scan.MIN_COVERAGE)
+    headers = {
+        "GPL-3": "# This file is part of Foo.\n# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+        "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "LGPL-2.1": "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "EPL-2.0": "are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    }
+    assert {name: [f["license"] for f in index.scan(text.encode())] for name, text in headers.items()} == {name: [name] for name in headers}
+    for name in license_scan.FULL_TEXTS:
+        text = license_scan.shipped_text(f"licenses/{name}.txt").strip()
+        start = len("“Foo” é, (c) Bar. ")
+        (found,) = index.scan(f"“Foo” é, (c) Bar. {text} Code.".encode())
+        assert found["license"] == name and found["start"] - start < 5 and found["end"] >= start + len(text) - 5
