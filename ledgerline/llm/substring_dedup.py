@@ -3,7 +3,8 @@
 A window is a fixed number of consecutive words; its minimiser is the word run in it with the least
 hash.  Neighbouring windows mostly share their minimiser, so they travel together, as one string (a
 super-k-mer), to the bucket of that minimiser.  Equal windows have equal minimisers and meet there,
-where they are compared word by word.
+where they are compared word by word.  Frequent word runs are minimisers only of windows that have no
+other, and such a window has a bucket of its own, so a common phrase does not gather the texts around it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from ledgerline.llm.common import Numbers, as_bytes, checkpointed, packed, read_
 from ledgerline.llm.decontamination import window_hashes
 
 WINDOW_WORDS = 35
-#: Words of a minimiser; long enough that no common phrase draws a large share of the windows.
 MINIMISER_WORDS = 5
+#: Occurrences from which a word run is frequent, estimated from one of SAMPLED places.
+FREQUENT, SAMPLED = 10_000, 256
 BLOCK_WORDS = 1_000_000
 #: Characters of text per range of minimisers; a range's super-k-mers must fit in one task.
 RANGE_CHARS = 16_000_000
@@ -33,7 +35,9 @@ _PARTS = "block long, key_range int, data binary"
 _KINDS = [("block", pa.int64()), ("key_range", pa.int32()), ("data", pa.binary())]
 
 
-def super_kmers(codes: np.ndarray, lengths: list[int], window: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def super_kmers(
+    codes: np.ndarray, lengths: list[int], window: int, run: int, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and minimiser of each super-k-mer of a block.
 
     ``codes`` are the word hashes of all documents in a row and ``lengths`` their words; no window
@@ -42,19 +46,26 @@ def super_kmers(codes: np.ndarray, lengths: list[int], window: int, run: int) ->
     none = np.zeros(0, np.int64)
     if len(codes) < window:
         return none, none, none.astype(np.uint64)
-    runs = window_hashes(codes, run)
+    runs, last = window_hashes(codes, run), np.iinfo(np.uint64).max
+    order = runs
+    if len(frequent):
+        order = np.where(frequent[np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)] == runs, last, runs)
     least = np.concatenate([
         at + np.arange(len(part)) + part.argmin(axis=1)
         for at in range(0, len(codes) - window + 1, 1 << 16)
-        for part in [np.lib.stride_tricks.sliding_window_view(runs, window - run + 1)[at : at + (1 << 16)]]
+        for part in [np.lib.stride_tricks.sliding_window_view(order, window - run + 1)[at : at + (1 << 16)]]
     ])
+    keys, alone = runs[least], np.flatnonzero(order[least] == last)
+    if len(alone):
+        keys[alone] = window_hashes(codes, window)[alone]
+        least[alone] = len(runs) + alone
     ends = np.repeat(np.cumsum(lengths), lengths)
     starts = np.flatnonzero(np.arange(len(least)) + window <= ends[: len(least)])
     if not len(starts):
         return none, none, none.astype(np.uint64)
     new = (np.diff(starts) > 1) | (np.diff(least[starts]) != 0)
     first = np.concatenate(([0], np.flatnonzero(new) + 1))
-    keys = runs[least[starts[first]]] * np.uint64(0x9E3779B97F4A7C15)  # least hashes are small; spread them evenly
+    keys = keys[starts[first]] * np.uint64(0x9E3779B97F4A7C15)  # least hashes are small; spread them evenly
     return starts[first], np.diff(np.append(first, len(starts))), keys ^ keys >> np.uint64(32)
 
 
@@ -82,7 +93,28 @@ def _block(docs: list[tuple]) -> bytes:
     return packed(list(ids), list(lengths), b" ".join(t for t in texts if t))
 
 
-def _send(ranges: int, window: int, run: int):
+def _sample(run: int, sampled: int):
+    """Hashes of word runs at random places of each block."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                words = unpacked(data)[2].split()
+                at = np.flatnonzero(np.random.default_rng(block).random(max(0, len(words) - run + 1)) * sampled < 1)
+                codes = np.array([xxhash.xxh64_intdigest(w) for i in at.tolist() for w in words[i : i + run]], np.uint64)
+                yield pa.record_batch([pa.array(window_hashes(codes, run)[::run].astype(np.int64))], ["run"])
+
+    return sample
+
+
+def frequent_runs(blocks: DataFrame, run: int) -> np.ndarray:
+    """Sorted hashes of the word runs that are frequent in all blocks together."""
+    counts = blocks.mapInArrow(_sample(run, SAMPLED), "run long").groupBy("run").count()
+    rows = counts.where(F.col("count") >= FREQUENT / SAMPLED).select("run").collect()
+    return np.sort(np.array([r.run for r in rows], np.int64).astype(np.uint64))
+
+
+def _send(ranges: int, window: int, run: int, frequent: np.ndarray):
     """The super-k-mers of each block, packed per range of minimisers with their places."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +124,7 @@ def _send(ranges: int, window: int, run: int):
                 words, numbers = text.split(), Numbers()
                 codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 codes = np.array([xxhash.xxh64_intdigest(w) for w in numbers] or [0], np.uint64)[codes]
-                starts, counts, keys = super_kmers(codes, lengths, window, run)
+                starts, counts, keys = super_kmers(codes, lengths, window, run, frequent)
                 # Passages with windows that repeat within the block must be looked at even if nothing else has them.
                 _, where, times = np.unique(window_hashes(codes, window), return_inverse=True, return_counts=True)
                 repeats = np.concatenate(([0], np.cumsum(times[where] > 1)))
@@ -198,7 +230,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = docs.select(id_col).schema[0].dataType
     chars = docs.agg(F.coalesce(F.sum(F.length(text)), F.lit(0))).first()[0]
     blocks = checkpointed(docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(_read_blocks, _PARTS))
-    sent = blocks.mapInArrow(_send(1 + chars // RANGE_CHARS, window, MINIMISER_WORDS), _PARTS)
+    frequent = frequent_runs(blocks, MINIMISER_WORDS)
+    sent = blocks.mapInArrow(_send(1 + chars // RANGE_CHARS, window, MINIMISER_WORDS, frequent), _PARTS)
     answers = sent.groupBy("key_range").applyInArrow(_compare(window), _PARTS)
     schema = f"id {kind.simpleString()}, n_words long, n_removed long, kept_text string"
     return blocks.unionByName(answers).groupBy("block").applyInArrow(_cut(window, to_arrow_type(kind)), schema).withColumnRenamed("id", id_col)

@@ -89,7 +89,10 @@ def test_variants_meet(distance):
         assert seen[0] & seen[1]
 
 
-def test_repeated_windows_go(docs, rows, empty):
+@pytest.mark.parametrize("frequent", [10_000, 2])
+def test_repeated_windows_go(docs, rows, empty, monkeypatch, frequent):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
     window = 35
     starts = Counter(tuple(w[i : i + window]) for r in rows for w in [words_of(r[1])] for i in range(len(w) - window + 1))
     want = []
@@ -101,6 +104,23 @@ def test_repeated_windows_go(docs, rows, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_common_phrase_does_not_gather_its_surroundings():
+    pick = np.random.default_rng(1)
+    docs = pick.integers(1, 1 << 60, (500, 75)).astype(np.uint64)
+    docs[:, 35:40] = [1, 2, 3, 4, 5]
+    phrase = substring_dedup.window_hashes(docs[0, 35:40], 5)
+    while phrase[0] > 1 << 58:  # a phrase with a low hash, so that it is the minimiser of many windows
+        docs[:, 35] += np.uint64(1)
+        phrase = substring_dedup.window_hashes(docs[0, 35:40], 5)
+
+    def largest(frequent):
+        _, counts, keys = substring_dedup.super_kmers(docs.ravel(), [75] * 500, 35, 5, frequent)
+        assert counts.sum() == 500 * 41
+        return np.unique(keys, return_counts=True)[1].max()
+
+    assert largest(phrase[:0]) > 400 and largest(phrase) == 1
+
+
 def test_scores(docs, rows, empty):
     held_out = F.col("doc_id") == 3
     got = language_model.score_documents(docs, held_out).collect()
