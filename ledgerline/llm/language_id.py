@@ -156,9 +156,12 @@ def identify_udf(profiles: Profiles):
 
 
 def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: float = 0.0) -> DataFrame:
-    """``docs`` without the rows whose language is undetermined or scores under ``least``."""
+    """``docs`` without the rows whose language is undetermined or scores under ``least``.
+
+    A score of 0 means that no profile has any n-gram of the text, so such rows go too.
+    """
     guess = identify_udf(train_profiles(docs, text_col, lang_col))(F.col(text_col))
-    return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= least))
+    return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] > 0) & (guess["score"] >= least))
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:

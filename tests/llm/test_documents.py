@@ -153,6 +153,12 @@ def test_languages(spark, empty):
     assert language_id.train_profiles(empty).closest("text") == ("und", 0.0)
 
 
+def test_texts_in_unknown_scripts_go(spark):
+    lines = [(i, prose(i, 30), "latin", "") for i in range(5)] + [(5, "go", None, ""), (6, "καλημέρα κόσμε", None, ""), (7, "12", None, "")]
+    kept = language_id.keep_identified(spark.createDataFrame(lines, SCHEMA))
+    assert {r.doc_id for r in kept.collect()} == set(range(6))
+
+
 def test_leaks(spark, docs, empty):
     item = prose(50, 30).split()
     tests = [(1, " ".join(item)), (2, "two words"), (3, None), (4, prose(51, 30)), (1, " ".join(item))]
