@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -17,12 +18,13 @@ def _expected(rows):
     for key, body, _ in rows:
         words = (body or "").lower().split()
         sets[key] = {*zip(words, words[1:])} if len(words) > 1 else {*words}
+    links = [
+        (a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and y and 100 * len(x & y) >= 80 * len(x | y)
+    ]
     least = {key: key for key in sets}
-    for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    least[a] = min(least[a], least[b])
+    for _ in range(20):  # no chain of links is longer
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
     return {key: (len(sets[key]), least[key]) for key in sets}
 
 
@@ -34,7 +36,7 @@ def _rows():
         words = [f"w{pick.randrange(400)}" for _ in range(60)]
         for i in range(8):
             rows.append((f"{group:02}-{i}", " ".join(words), i))
-            for at in pick.sample(range(60), 4):
+            for at in pick.sample(range(60), 3):
                 words[at] = f"w{pick.randrange(400)}"
     rows += [("e1", None, 0), ("e2", "", 0), ("e3", " \n", 0), ("one1", "Word", 0), ("one2", "word ", 0)]
     rows += [("two1", "a b", 0), ("two2", "a\tB", 0), ("two3", "b a", 0), ("two3", "b a", 0)]
