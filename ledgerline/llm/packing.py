@@ -114,7 +114,14 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
     symbols, special = _byte_symbols(), {t["content"]: t["id"] for t in added}
     ranks = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.array(fast.encode(text, allowed_special="all"), "<u4")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return np.array(fast.encode(text, allowed_special="all"), "<u4")
+        except ValueError:  # about a million blanks in a row exceed what the pattern can step back over
+            return slow(text)
+
+    return encode
 
 
 def _pack(definition: str, length: int, end: int, id_type: pa.DataType):

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from random import Random
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -91,16 +94,30 @@ def format_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(_spans(text, form, i) for i, form in enumerate(FORMATS))))
 
 
+def pair_counts(samples: Iterable[str]) -> Counter:
+    """How often each character follows another in ``samples``."""
+    return Counter(pair for sample in samples for pair in zip(sample, sample[1:]))
+
+
+def random_samples(number: int = 2_000, length: int = 40) -> Iterator[str]:
+    """Strings labelled as random: ``number`` keys drawn in each encoding, the same ones in every run."""
+    draw = Random(42)
+    for encoding in ENCODINGS:
+        for _ in range(number):
+            yield "".join(draw.choices(encoding, k=length))
+
+
+@lru_cache(maxsize=1)
 def random_chances() -> dict[tuple[str, str], float]:
-    """Chance of each character after another in a random string, all encodings being equally likely."""
-    chances = {}
-    for a in CHARACTERS:
-        own = [e for e in ENCODINGS if a in e]
-        weight = sum(1 / len(e) for e in own)
-        for b in CHARACTERS:
-            expected = sum(1 / len(e) ** 2 for e in own if b in e) / weight if own else 1 / len(CHARACTERS)
-            chances[a, b] = (1 - OTHER) * expected + OTHER / len(CHARACTERS)
-    return chances
+    """Chance of each character after another, learned from the strings labelled as random."""
+    counts, before = pair_counts(random_samples()), Counter()
+    for (a, _), n in counts.items():
+        before[a] += n
+    even = 1 / len(CHARACTERS)
+    return {
+        (a, b): (1 - OTHER) * (counts[a, b] / before[a] if before[a] else even) + OTHER * even
+        for a in CHARACTERS for b in CHARACTERS
+    }
 
 
 def ordinary_chances(*samples: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
@@ -139,38 +156,60 @@ def train_ratios(words: DataFrame, text_col: str = "text") -> str:
     )
     candidates = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$"))
     corpus = {(r.pair[0], r.pair[1]): r["count"] for r in candidates.groupBy("pair").count().collect()}
-    shipped = Counter(pair for line in shipped_text("identifiers.txt").split() for pair in zip(line, line[1:]))
+    shipped = pair_counts(shipped_text("identifiers.txt").split())
     likely, ordinary = random_chances(), ordinary_chances(corpus, shipped)
     ratios = {(ord(a), ord(b)): math.log(likely[a, b] / ordinary[a, b]) for a, b in likely}
     return ",".join(f"{ratios.get((a, b), 0):.4g}" for a in range(_CODES) for b in range(_CODES))
 
 
 def log_ratio(value: Column, table: Column) -> Column:
-    """Log-likelihood ratio of an ASCII string under the two models."""
-    code = lambda i: F.ascii(F.substring(value, i, 1))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1),
-        F.lit(0.0),
-        lambda total, i: total + F.get(table, code(i) * _CODES + code(i + 1)),
-    )
+    """Log-likelihood ratio of an ASCII string under the two models, in one pass over its characters."""
+
+    def step(state: Column, character: Column) -> Column:
+        pair = F.get(table, state["before"] * _CODES + F.ascii(character))  # none for the first character
+        return F.struct(F.ascii(character).alias("before"), (state["total"] + F.coalesce(pair, F.lit(0.0))).alias("total"))
+
+    start = F.struct(F.lit(-1).alias("before"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(value, ""), start, step, lambda state: state["total"])
+
+
+def _apart(known: Column, strings: Column) -> Column:
+    """``strings`` that overlap none of ``known``, in one pass over both by their start.
+
+    A string waits until a later span shows that no known one begins within it.
+    """
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def step(state: Column, span: Column) -> Column:
+        is_known = span["kind"] != RANDOM
+        kept = F.filter(state["waiting"], lambda s: ~is_known | (span["start"] >= s["end"]))
+        waits = ~is_known & (span["start"] >= state["reach"])
+        return F.struct(
+            F.when(is_known, F.greatest(state["reach"], span["end"])).otherwise(state["reach"]).alias("reach"),
+            F.when(waits, F.array(span)).otherwise(none).alias("waiting"),
+            F.when(F.size(kept) > 0, F.array_append(state["found"], kept[0])).otherwise(state["found"]).alias("found"),
+        )
+
+    start = F.struct(F.lit(0).alias("reach"), none.alias("waiting"), none.alias("found"))
+    in_order = F.array_sort(F.concat(known, strings))
+    return F.aggregate(in_order, start, step, lambda state: F.concat(state["found"], state["waiting"]))
 
 
 def secret_spans(text: Column, ratios: str) -> Column:
     """Spans of the known formats, and strings outside them that the models find random."""
     text = F.coalesce(text, F.lit(""))
-    known = format_spans(text)
     strings = _spans(text, Format(RANDOM, CANDIDATE, 0, 0), len(FORMATS))
+    tables = F.array(F.split(F.lit(ratios), ",").cast("array<double>"))
 
-    def apart(s: Column) -> Column:
-        return ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    def random_ones(known: Column) -> Column:
+        return F.flatten(F.transform(tables, lambda table: F.filter(_apart(known, strings), lambda s: log_ratio(s["value"], table) >= MIN_RATIO)))
 
-    # The table is bound once per text that has candidates, not once per character.
-    tables = F.when(text.rlike(CANDIDATE), F.array(F.split(F.lit(ratios), ",").cast("array<double>")))
-    tables = F.coalesce(tables, F.array().cast("array<array<double>>"))
+    # Spans and table are bound by transforming one-element arrays, once per text instead of once per string.
     found = F.transform(
-        tables, lambda table: F.filter(F.filter(strings, apart), lambda s: log_ratio(s["value"], table) >= MIN_RATIO)
+        F.array(format_spans(text)),
+        lambda known: F.when(text.rlike(CANDIDATE), F.array_sort(F.concat(known, random_ones(known)))).otherwise(known),
     )
-    return F.array_sort(F.concat(known, F.flatten(found)))
+    return F.flatten(found)
 
 
 def ordinary_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
