@@ -64,9 +64,11 @@ def number_batch(bank, batch: DataFrame | None = None, share_copies: bool = Fals
 
 
 def with_high_value(bank):
-    """``bank`` with the high-value transactions back in its ledger."""
+    """``bank`` with the high-value transactions back in its ledger: everything that moved a balance."""
+    if not bank.has("high_value_txns"):
+        return bank
     high = with_txn_month(bank.high_value_txns).select(*bank.txns.columns)
-    return bank.with_table("txns", bank.txns.unionByName(high))
+    return bank.with_table("txns", bank.txns.unionByName(high), unique=bank.unique_tno)
 
 
 def replace_balances(accounts: DataFrame, balances: DataFrame) -> DataFrame:
@@ -152,3 +154,18 @@ WHERE txnamt IS NULL OR txnamt <= 50000"""
 def with_txn_month(df: DataFrame) -> DataFrame:
     """Add ``txn_month``, the first day of ``dot``'s month: the snapshot's directory key."""
     return df.withColumn("txn_month", F.trunc(F.col("dot").cast("date"), "month"))
+
+
+def months_of(txns: DataFrame) -> list[str]:
+    """The months of ``txns`` by their first days, '' for rows without a date; one value per calendar month."""
+    return [r[0] for r in with_txn_month(txns).select(_month_name()).distinct().collect()]
+
+
+def ledger_months(bank, months: Sequence[str]) -> DataFrame:
+    """The ledger's rows of ``months``; on a ledger stored by month, only their folders are read."""
+    stored = bank.txns if "txn_month" in bank.txns.columns else with_txn_month(bank.txns)
+    return ledger(bank.with_table("txns", stored, unique=bank.unique_tno), where=_month_name().isin(list(months)))
+
+
+def _month_name():
+    return F.coalesce(F.col("txn_month").cast("string"), F.lit(""))

@@ -42,6 +42,15 @@ def _kept_condition(bank, start):
     )
 
 
+def _of_accounts(rows: DataFrame, acids) -> DataFrame:
+    """``rows`` of the accounts in ``acids``, a list or a table of any size; None stands for all."""
+    if acids is None:
+        return rows
+    if isinstance(acids, DataFrame):
+        return rows.join(acids.select("acid").distinct(), "acid", "left_semi")
+    return rows.filter(F.col("acid").isin(list(acids)))
+
+
 def _kept_rows(bank, as_of, acids=None, part: str = "all") -> DataFrame:
     """Kept ledger rows from the period start on: ``part`` 'all', 'period' (start <= dot < end) or
     'after' (dot >= end).  The bounds are applied before the de-duplication, so they reach the scan."""
@@ -51,9 +60,7 @@ def _kept_rows(bank, as_of, acids=None, part: str = "all") -> DataFrame:
         cond = cond & in_period(bank, hi=end)
     elif part == "after":
         cond = cond & in_period(bank, end)
-    if acids is not None:
-        cond = cond & F.col("acid").isin(list(acids))
-    rows = ledger(bank, ["acid", "dot", "txntype", "chqno", "txnamt"], cond)
+    rows = _of_accounts(ledger(bank, ["acid", "dot", "txntype", "chqno", "txnamt"], cond), acids)
     return rows.withColumn("txntype", code("txntype")).withColumn("_signed", signed_amount())
 
 
@@ -62,8 +69,7 @@ def _openings(bank, kept: DataFrame, acids=None, opening: str = "stored") -> Dat
     starts every statement from zero, as a blank statement form does)."""
     later = kept.groupBy("acid").agg(F.sum("_signed").alias("_since_start"))
     m = account_master(bank, ["acid", "pid", "brid", "name", "cbal"])
-    if acids is not None:
-        m = m.filter(F.col("acid").isin(list(acids)))
+    m = _of_accounts(m, acids)
     value = (
         F.lit(0) if opening == "zero"
         else F.col("cbal") - F.coalesce(F.col("_since_start"), F.lit(0))
@@ -147,8 +153,7 @@ def statement_summary(bank, as_of, acids=None) -> DataFrame:
         F.count(F.when(in_period & (F.col("txntype") == CHEQUE_DEPOSIT), True)).alias("cqd_count"),
     )
     m = account_master(bank, ["acid", "pid", "brid", "name", "cbal"])
-    if acids is not None:
-        m = m.filter(F.col("acid").isin(list(acids)))
+    m = _of_accounts(m, acids)
     opening = F.col("cbal") - F.coalesce(F.col("_since_start"), F.lit(0))
     return m.join(per_acct, "acid", "left").select(
         "acid",
@@ -198,6 +203,38 @@ SELECT DISTINCT acid, CAST(dot AS DATE) AS day FROM lines
 WHERE upper(rtrim(pid)) = 'SB' AND running_balance < 1000""")
 
 
+# --- corrected statements --------------------------------------------------------------------------
+
+def statement_corrections(bank, amended: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
+    """Accounts whose previous-month statement amendments make wrong, with the balances as issued and as
+    corrected and the number of lines with another amount.
+
+    ``bank`` is the one that the statements were issued from.  ``amended`` has the amended transactions, from any date, and
+    ``outcomes`` each change.  The stored balance moves with an amended amount, so only earlier transactions move the
+    opening balance, and later ones move neither balance."""
+    start, end = period_bounds(as_of)
+    moved = outcomes.filter(F.col("outcome") == "APPLIED").groupBy("tno").agg(F.sum(F.col("new_amt") - F.col("old_amt")).alias("_moved"))
+    earlier = F.coalesce(F.col("dot") < end, F.lit(True))  # without a date it is in no statement, but in the balance
+    kept = amended.join(moved, "tno").filter((F.col("_moved") != 0) & earlier & code("txntype").isin(*TXN_TYPES))
+    within, change = F.coalesce(F.col("dot") >= start, F.lit(False)), signed_amount(amount="_moved")
+    wrong = (
+        kept.groupBy("acid")
+        .agg(
+            F.sum(F.when(within, 0).otherwise(change)).alias("_before"), F.sum(change).alias("_all"),
+            F.count_if(within).alias("amended_lines"),
+        )
+        .filter((F.col("_before") != 0) | (F.col("amended_lines") > 0))
+    )
+    issued = statement_summary(bank, as_of, acids=wrong)
+    opening, closing = F.col("opening_balance"), F.col("closing_balance")
+    return issued.join(wrong, "acid").filter(F.col("cbal").isNotNull() | (F.col("amended_lines") > 0)).select(
+        "acid",
+        opening.alias("old_opening"), (opening + F.col("_before")).cast(TOTAL).alias("new_opening"),
+        closing.alias("old_closing"), (closing + F.col("_all")).cast(TOTAL).alias("new_closing"),
+        "amended_lines",
+    )
+
+
 # --- balance history -------------------------------------------------------------------------------
 
 def monthly_balances(bank, first: str = "2023-01-01", last: str = "2024-01-01") -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger as lg
-from ledgerline.operators.changes import replace_balances
+from ledgerline.operators.changes import replace_balances, with_high_value
 from ledgerline.plans.output import Snapshot
 from ledgerline.plans.params import bank_job
 from ledgerline.sources.bank import load_bank
 
 post_ledger = bank_job(lg.post_ledger)
-amendment_outcomes = bank_job(lg.amendment_outcomes)
+amendment_outcomes = bank_job(lg.amendment_outcomes, all_posted=True)
 
 
 def validate_batch(spark: SparkSession, path: str, atomic: bool = False, out: str | None = None) -> DataFrame:
@@ -27,10 +27,12 @@ def validate_batch(spark: SparkSession, path: str, atomic: bool = False, out: st
 
 
 def debit_penalties(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Debit the monthly-count and daily-withdrawal penalties; write a complete new bank with the
-    debited accounts, and return the penalties and balances."""
+    """Debit the monthly-count and daily-withdrawal penalties that no earlier run has charged; write the
+    debited accounts and the new charges as a new bank; return the penalties and balances."""
     bank = load_bank(spark, path)
+    whole = with_high_value(bank)
     snap = Snapshot(spark, "debit_penalties", out)
-    debited = snap.save("debits", lg.debit_penalties(bank))
-    snap.save_bank(bank, accounts=replace_balances(bank.accounts, debited))
+    charges = snap.save("charges", lg.open_charges(whole))
+    debited = snap.save("debits", lg.debit_penalties(whole, charges))
+    snap.save_bank(bank, added={"charges": charges}, accounts=replace_balances(bank.accounts, debited))
     return debited

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.base import ledger
 from ledgerline.operators.changes import with_txn_month
-from ledgerline.schema import TABLES
+from ledgerline.schema import KEPT_TABLES, TABLES
 from ledgerline.sources.snapshot import new_snapshot_dir, output_root, write_table
 
 
@@ -53,16 +54,39 @@ class Snapshot:
             f"{self.path}/_properties.parquet"
         )
 
-    def save_bank(self, bank, done: Sequence[str] = (), **changed: DataFrame) -> None:
-        """Write a complete bank: the tables in ``changed`` with their new rows, those named in
-        ``done`` without rows, as their requests are carried out, and all others as ``bank`` has them.
+    def save_bank(
+        self,
+        bank,
+        done: Sequence[str] = (),
+        added: Mapping[str, DataFrame] | None = None,
+        months: Sequence[str] = (),
+        **changed: DataFrame,
+    ) -> None:
+        """Write what makes this snapshot a complete bank: the tables in ``changed`` with their new rows,
+        those named in ``done`` without rows, as their requests are carried out, and the rows ``added`` to
+        others.  Everything else stays where ``bank`` has it, and only its folders are recorded, so these must be kept.
 
-        The ledger is laid out by month and must have one row per ``tno``."""
-        txns = changed["txns"] if "txns" in changed else ledger(bank)
-        self.save("txns", with_txn_month(txns), partition_by=["txn_month"], sort_within=["tno"])
-        self.save("high_value_txns", changed.get("high_value_txns", bank.high_value_txns))
-        for name, schema in TABLES.items():
-            if name != "txns" and (name in changed or bank.has(name)):
-                rows = (changed[name] if name in changed else bank.table(name)).select(*schema.fieldNames())
-                self.save(name, rows.limit(0) if name in done else rows)
-        self.record(unique_tno="true")
+        A ledger that still has re-sent copies is written once without them when rows are added.  Ledger rows in
+        ``added`` take the place of all rows of ``months`` (first days, '' for rows
+        without a date)."""
+        added, parts, unique = dict(added or {}), {}, bank.unique_tno
+        for name in (*TABLES, *KEPT_TABLES):
+            if name in changed or name in done:
+                rows = changed[name] if name in changed else bank.table(name).limit(0)
+                self.save(name, rows.select(*({**TABLES, **KEPT_TABLES}[name]).fieldNames()))
+                continue
+            kept = bank.parts(name) if bank.has(name) else []
+            if name == "txns" and months:
+                kept = [[folder, sorted({*replaced, *months})] for folder, replaced in kept]
+            if name in added:
+                if name == "txns":
+                    rows = added[name]
+                    if not unique and not months:  # once for a ledger with re-sent copies
+                        rows, kept, unique = ledger(bank).unionByName(rows), [], True
+                    self.save(name, with_txn_month(rows), partition_by=["txn_month"], sort_within=["tno"])
+                elif name not in self.tables:
+                    self.save(name, added[name])
+                kept = [*kept, [self.tables[name], []]]
+            if kept:
+                parts[f"parts.{name}"] = json.dumps(kept)
+        self.record(unique_tno=str(unique).lower(), **parts)

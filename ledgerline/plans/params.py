@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.changes import with_high_value
 from ledgerline.sources.bank import load_bank
 
 DEFAULTS: dict[str, str] = {
@@ -35,9 +36,12 @@ def resolve(spark: SparkSession, name: str, value=None):
     return DEFAULTS[name]
 
 
-def bank_job(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def bank_job(operator: Callable[..., DataFrame], all_posted: bool = False) -> Callable[..., DataFrame]:
     """Turn ``operator(bank, ...)`` into ``job(spark, path, **params)``.
 
+    ``all_posted`` is for operators on balances and charges, which need the high-value transactions that
+    posting keeps apart from the ledger.
+
     Parameters without a default in the operator's signature are resolved with :func:`resolve`;
     the others keep the operator's defaults unless passed."""
     sig = inspect.signature(operator)
@@ -50,7 +54,8 @@ def bank_job(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def job(spark: SparkSession, path: str, **params) -> DataFrame:
         for name in needed:
             params[name] = resolve(spark, name, params.get(name))
-        return operator(load_bank(spark, path), **params)
+        bank = load_bank(spark, path)
+        return operator(with_high_value(bank) if all_posted else bank, **params)
 
     job.__doc__ = (operator.__doc__ or "") + "\n\nRuns over the bank snapshot at ``path``."
     job.is_bank_job = True

@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import activity as ac
 from ledgerline.operators import changes as c
 from ledgerline.operators import ledger as lg
 from ledgerline.operators import loans as lo
+from ledgerline.operators import spellings
 from ledgerline.operators import statements as st
 from ledgerline.operators.audit import integrity_violations
-from ledgerline.operators.base import account_master, ledger
+from ledgerline.operators.base import account_master
 from ledgerline.operators.customers import customer_links, customers
 from ledgerline.operators.deletes import delete_masters
 from ledgerline.operators.rules import route_high_value
+from ledgerline.plans.ledger import debit_penalties
 from ledgerline.plans.output import Snapshot, ensure_checkpoint_dir
 from ledgerline.plans.params import resolve
 from ledgerline.schema import PENALTY, TOTAL, TXN_COLUMNS
@@ -43,9 +46,9 @@ def daily_ledger_posting(
     2. validate and replay every account in time order with limits and penalties; rows whose number
        an earlier run has posted are 'ALREADY_POSTED';
     3. route accepted rows over ``threshold`` to the high-value table;
-    4. write a complete new bank, from which the next day starts: old and accepted rows in the ledger
-       or the high-value table, accounts with their new balances, an empty batch and all other
-       tables; beside them the per-row postings and the rejected rows with their verdicts.
+    4. write a new bank, from which the next day starts: accepted rows are added to the ledger or the
+       high-value table and penalties to the charges, accounts have their new balances, the batch is empty
+       and all else stays in its old folders; beside them the per-row postings and the rejected rows with their verdicts.
 
     Returns the per-row postings."""
     ensure_checkpoint_dir(spark)
@@ -67,8 +70,7 @@ def daily_ledger_posting(
     snap.save_bank(
         bank,
         done=["txn_batch"],
-        txns=ledger(bank).unionByName(normal),
-        high_value_txns=bank.high_value_txns.unionByName(high),
+        added={"txns": normal, "high_value_txns": high, "charges": lg.posting_charges(posted)},
         accounts=c.replace_balances(bank.accounts, lg.closing_balances(posted)),
     )
     return posted
@@ -115,7 +117,7 @@ def monthly_statement_run(spark: SparkSession, path: str, as_of=None, out: str |
     statements for every account; returns the summaries.  The lines are computed once, written,
     and the written copy feeds the below-minimum dates and the printable pages."""
     as_of = resolve(spark, "as_of", as_of)
-    bank = load_bank(spark, path)
+    bank = c.with_high_value(load_bank(spark, path))
     snap = Snapshot(spark, "monthly_statement_run", out)
     summary = snap.save("statement_summary", st.statement_summary(bank, as_of))
     lines = snap.save("statement_lines", st.statement_lines(bank, as_of), sort_within=["acid", "line_no"])
@@ -139,24 +141,89 @@ def loan_statement_run(spark: SparkSession, path: str, out: str | None = None) -
 
 
 def amendment_run(spark: SparkSession, path: str, pct: int = 10, out: str | None = None) -> DataFrame:
-    """Apply requested amount changes in order, refusing teller changes over ``pct`` percent; write a
-    complete new bank with the amended ledger, the accounts moved by the accepted differences and no
+    """Apply requested amount changes in order, refusing teller changes over ``pct`` percent; write a new
+    bank with the amended months of the ledger, the accounts moved by the accepted differences and no
     open requests, and beside it the refused changes; return one outcome per change."""
     bank = load_bank(spark, path)
-    outcomes, amended, balances = lg.apply_amendments(bank, pct)
+    outcomes, amended, balances = lg.apply_amendments(c.with_high_value(bank), pct)
     snap = Snapshot(spark, "amendment_run", out)
     saved = snap.save("amendment_outcomes", outcomes)
     snap.save("quarantine", saved.filter(F.col("outcome") != "APPLIED"))
     amended = snap.save("amended_txns", amended)
+    # A transaction stays in the table that it was posted to, whatever its new amount.
+    apart = {}
+    if bank.has("high_value_txns"):
+        high = bank.high_value_txns
+        apart["high_value_txns"] = c.delete_rows(high, amended, "tno").unionByName(amended.join(high, "tno", "left_semi"))
+        amended = c.delete_rows(amended, high, "tno")
+    months = c.months_of(amended)
     snap.save_bank(
         bank,
         done=["txn_amendments"],
-        txns=c.delete_rows(ledger(bank), amended, "tno").unionByName(amended),
+        added={"txns": c.delete_rows(c.ledger_months(bank, months), amended, "tno").unionByName(amended)},
+        months=months,
         accounts=c.replace_balances(bank.accounts, balances),
+        **apart,
     )
     return saved
 
 
+def penalty_settlement_run(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Charge penalties, post the day's batch, apply amendments and charge again, each run on the bank that
+    the one before wrote; return per account, rule and period what each run charged.
+
+    Every run reads the charges of those before it, so the last one debits only what is not charged yet, and
+    pays back what an amendment made undue."""
+    ensure_checkpoint_dir(spark)
+    snap = Snapshot(spark, "penalty_settlement_run", out)
+    runs = (
+        (debit_penalties, "first", "first_charge"),
+        (daily_ledger_posting, "posted", "posting_charge"),
+        (amendment_run, "amended", None),
+        (debit_penalties, "last", "last_charge"),
+    )
+    bank, charges, columns = path, [], []
+    for run, name, column in runs:
+        run(spark, bank, out=f"{snap.path}/{name}")
+        bank = f"{snap.path}/{name}"
+        if column:
+            charges.append(spark.read.parquet(f"{bank}/charges.parquet").withColumn("run", F.lit(column)))
+            columns.append(column)
+    every = charges[0].unionByName(charges[1]).unionByName(charges[2])
+    return every.groupBy("acid", "rule", "period").agg(
+        *(F.coalesce(F.sum(F.when(F.col("run") == c, F.col("penalty"))), F.lit(0)).cast(PENALTY).alias(c) for c in columns)
+    )
+
+
+def activity_summary_refresh(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Store the summary of account activity, then post the day's batch and apply amendments, and bring the
+    summary up to date from the rows of these two runs alone; return it with what changed."""
+    ensure_checkpoint_dir(spark)
+    snap = Snapshot(spark, "activity_summary_refresh", out)
+    posted_bank, amended_bank = f"{snap.path}/posted", f"{snap.path}/amended"
+    stored = snap.save("activity", ac.activity(c.with_high_value(load_bank(spark, path))))
+    posted = daily_ledger_posting(spark, path, out=posted_bank).filter(F.col("verdict") == lg.ACCEPTED)
+    after_posting = snap.save("activity_posted", ac.refreshed(stored, ac.summarised(posted)))
+    outcomes = amendment_run(spark, posted_bank, out=amended_bank)
+    amended = spark.read.parquet(f"{amended_bank}/amended_txns.parquet")
+    current = snap.save("activity_amended", ac.refreshed(after_posting, ac.amended_activity(amended, outcomes)))
+    return ac.compared(stored, current)
+
+
+def statement_reissue_run(spark: SparkSession, path: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Apply requested amendments, find the previous-month statements that they make wrong, and write new
+    lines and summaries for these accounts only; return the old and new balances."""
+    as_of = resolve(spark, "as_of", as_of)
+    snap = Snapshot(spark, "statement_reissue_run", out)
+    outcomes = amendment_run(spark, path, out=f"{snap.path}/amended")
+    amended = spark.read.parquet(f"{snap.path}/amended/amended_txns.parquet")
+    issued, corrected = (c.with_high_value(load_bank(spark, bank)) for bank in (path, f"{snap.path}/amended"))
+    corrections = snap.save("corrections", st.statement_corrections(issued, amended, outcomes, as_of))
+    snap.save("statement_lines", st.statement_lines(corrected, as_of, acids=corrections))
+    snap.save("statement_summary", st.statement_summary(corrected, as_of, acids=corrections))
+    return corrections
+
+
 def customer_master_run(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Build the customer table: write one row per holder and each account's customer; return the customers."""
     bank = load_bank(spark, path)
@@ -165,6 +232,12 @@ def customer_master_run(spark: SparkSession, path: str, out: str | None = None)
     return snap.save("customers", customers(bank))
 
 
+def probable_same_customers(spark: SparkSession, path: str) -> DataFrame:
+    """List pairs of customers who are probably one person under differently spelled names."""
+    ensure_checkpoint_dir(spark)
+    return spellings.probable_same_customers(load_bank(spark, path))
+
+
 def delete_masters_run(spark: SparkSession, path: str, requests=DELETE_REQUESTS, out: str | None = None) -> DataFrame:
     """Carry out delete requests on regions, branches, products and users, each whole or not at all; write
     the four tables without the deleted records; return one outcome per request and record."""

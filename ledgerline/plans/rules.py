@@ -28,8 +28,8 @@ repair_uncleared = bank_job(r.repair_uncleared)
 below_minimum = bank_job(r.below_minimum)
 post_balances = bank_job(r.post_balances)
 minimum_balance_breaches = bank_job(r.minimum_balance_breaches)
-count_penalties = bank_job(r.count_penalties)
-withdrawal_penalties = bank_job(r.withdrawal_penalties)
+count_penalties = bank_job(r.count_penalties, all_posted=True)
+withdrawal_penalties = bank_job(r.withdrawal_penalties, all_posted=True)
 
 
 def restrict_delete(spark: SparkSession, path: str, pids=DEFAULT_DELETE_REQUEST, out: str | None = None) -> DataFrame:

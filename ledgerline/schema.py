@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -81,6 +82,12 @@ TABLES: dict[str, StructType] = {
     ),
 }
 
+# Tables that a bank gains through the runs that change it.
+KEPT_TABLES: dict[str, StructType] = {
+    "high_value_txns": TABLES["txns"],
+    "charges": _struct(("acid", LongType()), ("rule", StringType()), ("period", DateType()), ("penalty", PENALTY)),
+}
+
 # Code columns compared the way the source system does: trailing blanks and case are ignored.
 CODE_COLUMNS = frozenset({"brid", "pid", "txntype", "status", "desgn"})
 

@@ -6,6 +6,7 @@ it uses, and Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions.codes import code
-from ledgerline.schema import CODE_COLUMNS, TABLES, TXN_COLUMNS
+from ledgerline.schema import CODE_COLUMNS, KEPT_TABLES, TABLES
 
 # Ledger-shaped tables may be stored in txn_month directories (first day of dot's month).
 MONTH_PARTITIONED = frozenset({"txns", "txn_batch"})
@@ -61,6 +62,13 @@ class Bank:
     def location(self, name: str) -> str:
         return self._locations.get(name, f"{self.path}/{name}.parquet")
 
+    def parts(self, name: str) -> list[list]:
+        """Folders that make up table ``name``, each with the months whose rows a later folder replaces.
+
+        A run writes only what it changes, and records where the rest of each table lies."""
+        listed = self.properties.get(f"parts.{name}")
+        return json.loads(listed) if listed else [[self.location(name), []]]
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._read(name)
@@ -70,13 +78,15 @@ class Bank:
         """Whether the snapshot holds table ``name``."""
         return self._if_stored(lambda: self.table(name)) is not None
 
-    @cached_property
-    def high_value_txns(self) -> DataFrame:
-        """Posted transactions kept apart from the ledger for their amount; none in a bank without that table."""
-        stored = self._if_stored(lambda: self.spark.read.parquet(self.location("high_value_txns")))
-        if stored is None:
-            return self.spark.createDataFrame([], TABLES["txns"])
-        return stored.select(*TXN_COLUMNS)
+    def _kept(self, name: str) -> DataFrame:
+        """A table that only runs write; without rows in a bank that no run has written."""
+        stored = self._if_stored(lambda: self.table(name))
+        return self.spark.createDataFrame([], KEPT_TABLES[name]) if stored is None else stored
+
+    #: Posted transactions kept apart from the ledger for their amount.
+    high_value_txns = cached_property(lambda self: self._kept("high_value_txns"))
+    #: Penalties debited so far, per account, rule and period; money paid back is negative.
+    charges = cached_property(lambda self: self._kept("charges"))
 
     @staticmethod
     def _if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -87,12 +97,13 @@ class Bank:
                 raise
             return None
 
-    def with_table(self, name: str, df: DataFrame) -> "Bank":
-        """A copy of this bank in which ``name`` is replaced by ``df`` (e.g. a derived ledger)."""
+    def with_table(self, name: str, df: DataFrame, unique: bool = False) -> "Bank":
+        """A copy of this bank in which ``name`` is replaced by ``df`` (e.g. a derived ledger);
+        ``unique`` says that a derived ledger has one row per ``tno``."""
         other = Bank(self.spark, self.path, self.normalise, self._locations)
         other._frames = dict(self._frames)
         other._frames[name] = df
-        other._frames_replaced = self._frames_replaced | {name}
+        other._frames_replaced = self._frames_replaced | ({name} if not unique else set())
         return other
 
     @cached_property
@@ -119,9 +130,32 @@ class Bank:
         return "txn_month" in self.txns.columns
 
     def _read(self, name: str) -> DataFrame:
+        parts = self.parts(name)
+        frames = [self._open(name, folder) for folder, _ in parts]
+        if len(parts) > 1 and "dot" in frames[0].columns:
+            month = F.trunc(F.col("dot").cast("date"), "month")
+            frames = [df if "txn_month" in df.columns else df.withColumn("txn_month", month) for df in frames]
+            frames = [
+                df.filter(~F.coalesce(F.col("txn_month").cast("string"), F.lit("")).isin(replaced)) if replaced else df
+                for df, (_, replaced) in zip(frames, parts)
+            ]
+        df = frames[0]
+        for other in frames[1:]:
+            df = df.unionByName(other)
+        if name in KEPT_TABLES:
+            df = df.select(*KEPT_TABLES[name].fieldNames())
+        return normalise_codes(df) if self.normalise else df
+
+    def _open(self, name: str, loc: str) -> DataFrame:
+        if name in KEPT_TABLES:
+            return self.spark.read.parquet(loc)
         declared = TABLES[name]
-        loc = self.location(name)
-        stored = self.spark.read.parquet(loc).schema  # footer only; no data is read
+        try:
+            stored = self.spark.read.parquet(loc).schema  # footer only; no data is read
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.createDataFrame([], declared)  # stored by month, without any row
         if name in MONTH_PARTITIONED and "txn_month" in stored.fieldNames():
             declared = StructType(declared.fields + [StructField("txn_month", DateType(), True)])
         if _shape(stored) != _shape(declared):
@@ -129,8 +163,7 @@ class Bank:
                 f"{loc}: stored columns {stored.simpleString()} differ from the declared "
                 f"{declared.simpleString()}"
             )
-        df = self.spark.read.schema(declared).parquet(loc)
-        return normalise_codes(df) if self.normalise else df
+        return self.spark.read.schema(declared).parquet(loc)
 
     regions = cached_property(lambda self: self.table("regions"))
     branches = cached_property(lambda self: self.table("branches"))
