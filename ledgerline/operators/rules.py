@@ -318,8 +318,8 @@ SELECT r.pid, CASE WHEN held.n > 0 THEN 'BLOCKED' WHEN listed.pid IS NOT NULL TH
 FROM req r LEFT JOIN held ON held.pid = r.pid LEFT JOIN listed ON listed.pid = r.pid"""
 
 
-def orphans(bank) -> DataFrame:
-    """Child rows whose foreign key names a missing parent, over the six relationships.
+def orphans(bank, tables: Sequence[str] = ("txns", "accounts", "branches")) -> DataFrame:
+    """Child rows of ``tables`` whose foreign key names a missing parent, over the six relationships.
 
     Output is distinct, so re-sent transaction copies need no separate de-duplication."""
     txns = bank.txns
@@ -337,6 +337,8 @@ def orphans(bank) -> DataFrame:
     ]
     out = None
     for relation, child, child_key, fk, parent in parts:
+        if relation.split(".")[0] not in tables:
+            continue
         refs = child.select(child_key.cast("string").alias("child_key"), fk.alias("fk")).filter(
             F.col("fk").isNotNull()
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerline.__main__ import main
 from ledgerline.operators import loans as lo
 from ledgerline.operators import rules as r
+from ledgerline.operators.audit import integrity_violations
 from ledgerline.operators.views import register_views
 from ledgerline.plans import pipelines as jp
 from ledgerline.plans.catalog import JOBS
@@ -90,3 +91,9 @@ def test_command_line_lists_and_runs(spark, sf_dir, scratch, capsys):
     out = f"{scratch}/cli-result"
     assert main(["run", "recent_deposits", sf_dir, "--save", out]) == 0
     assert rows_of(spark.read.parquet(out)) == rows_of(JOBS["recent_deposits"](spark, sf_dir))
+
+
+def test_integrity_audit_reads_transactions_few_times(spark, sf_dir):
+    """One pass tags rows; numbering takes its running counts and their offsets from one shuffle."""
+    plan = integrity_violations(load_bank(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("txns.parquet") <= 3
