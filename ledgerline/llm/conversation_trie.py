@@ -112,21 +112,25 @@ def ranked(arcs: DataFrame, bits: int = PIECE_BITS, joined_bits: int = JOINED_BI
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each node's lists joined by commas, from rows sorted by node and place of the list."""
     node, digest = None, hashlib.sha256()
-
-    def done() -> pa.RecordBatch:
-        return pa.record_batch([pa.array([x]) for x in (*node, digest.hexdigest())], ["a", "b", "ends_sha256"])
-
     for batch in batches:
+        done = []
         for a, b, text in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "ids"))):
             if node == (a, b):
                 digest.update(b",")
             else:
                 if node:
-                    yield done()
+                    done.append((*node, digest.hexdigest()))
                 node, digest = (a, b), hashlib.sha256()
             digest.update(text.encode())
+        yield _digests(done)
     if node:
-        yield done()
+        yield _digests([(*node, digest.hexdigest())])
+
+
+def _digests(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((), (), ())
+    kinds = (pa.int64(), pa.int64(), pa.string())
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["a", "b", "ends_sha256"])
 
 
 def _endings(ends: DataFrame) -> DataFrame:
