@@ -15,7 +15,6 @@ from ledgerline.functions.money import exact_ratio
 from ledgerline.operators.base import distinct_rows
 from ledgerline.operators.oracle_sql import half_up_div
 
-LINE = "-" * 80
 
 
 def _loans(bank) -> DataFrame:
@@ -116,34 +115,26 @@ SELECT loan_id, CAST(m AS INTEGER) AS month_no, start_ts + to_months(CAST(m AS I
 FROM t, range(1, 12 * tenure_years + 1) AS g(m)"""
 
 
-def render_loans(bank, bank_name: str = "Loan Statement Table") -> DataFrame:
-    """One printable instalment schedule per loan (at most 12 * 255 lines, so bounded), with its
-    total repayable.  Output ``loan_id, text``."""
+def render_loans(bank) -> DataFrame:
+    """One printable repayment plan per loan (at most 12 * 255 lines, so bounded), with the total to
+    repay.  Output ``loan_id, text``."""
     terms = _terms(_loans(bank).filter(_reason().isNull()))
-    sched = loan_schedule(bank)
     line = F.concat_ws(
-        "",
-        F.rpad(F.col("month_no").cast("string"), 10, " "),
-        F.rpad(F.date_format("due_ts", "MMM dd, yyyy"), 20, " "),
-        F.lpad(F.col("amount").cast("string"), 16, " "),
+        "", F.lpad(F.col("month_no").cast("string"), 5, " "), F.lit("  "), F.date_format("due_ts", "yyyy-MM-dd"),
+        F.lpad(F.col("amount").cast("string"), 18, " "),
     )
-    body = sched.groupBy("loan_id").agg(
+    lines = loan_schedule(bank).groupBy("loan_id").agg(
         F.array_sort(F.collect_list(F.struct("month_no", line.alias("text")))).alias("_lines")
     )
+    rupees = [F.col(c).cast("decimal(38,2)").cast("string") for c in ("principal", "total")]
     text = F.concat_ws(
         "\n",
-        F.lit(bank_name.center(len(LINE)).rstrip()),
-        F.lit(LINE),
-        F.concat(F.lit("Loan : "), F.col("loan_id").cast("string"),
-                 F.lit("   Principal : INR "), F.col("principal").cast("decimal(38,2)").cast("string"),
-                 F.lit("   Rate : "), F.col("roi").cast("string"), F.lit("% flat for "),
-                 F.col("tenure_years").cast("string"), F.lit(" years")),
-        F.lit(LINE),
-        F.lit("MonthNo   DateOfEMI                    EMI_Amt"),
-        F.lit(LINE),
-        F.array_join(F.transform("_lines", lambda x: x["text"]), "\n"),
-        F.lit(LINE),
-        F.concat(F.lit("Total Amount : INR "), F.col("total").cast("decimal(38,2)").cast("string")),
-        F.lit(LINE),
+        F.concat(F.lit("Repayment plan for loan "), F.col("loan_id").cast("string")),
+        F.concat(rupees[0], F.lit(" rupees over "), F.col("tenure_years").cast("string"), F.lit(" years at "),
+                 F.col("roi").cast("string"), F.lit("% a year on the full amount")),
+        F.lit(""),
+        F.array_join(F.col("_lines.text"), "\n"),
+        F.lit(""),
+        F.concat(F.lit("To repay in all: "), rupees[1]),
     )
-    return terms.join(body, "loan_id").select("loan_id", text.alias("text"))
+    return terms.join(lines, "loan_id").select("loan_id", text.alias("text"))

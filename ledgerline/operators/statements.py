@@ -8,7 +8,7 @@ computed in hourly chunks (see :mod:`ledgerline.operators.skew`).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from ledgerline.operators.skew import hour_chunk, ordered_running
 from ledgerline.schema import CASH_DEPOSIT, CASH_WITHDRAWAL, CHEQUE_DEPOSIT, TOTAL, TXN_TYPES
 
 LINES_PER_PAGE = 50
-RULE = "-" * 96
+RULE = "-" * 78
 
 
 def period_bounds(as_of):
@@ -306,7 +306,12 @@ def _money_text(col) -> F.Column:
 
 
 def _date_text(col) -> F.Column:
-    return F.date_format(col, "MMM dd, yyyy")
+    return F.date_format(col, "yyyy-MM-dd")
+
+
+def _column(text, width: int) -> F.Column:
+    """``text`` in a column of ``width`` characters, to its right, or to its left if negative."""
+    return F.lpad(text, width, " ") if width > 0 else F.rpad(text, -width, " ")
 
 
 def render_statements(
@@ -322,7 +327,7 @@ def render_statements(
 ) -> DataFrame:
     """Printable previous-month statements, one row per account and page.
 
-    Output ``acid, page, pages, text``.  Page 1 starts with the header; the last page ends with the
+    Output ``acid, page, pages, text``; :func:`printed_statement` reads one account's pages as one text.  Page 1 starts with the header; the last page ends with the
     totals, the below-minimum dates and the closing balance.  Each page holds at most
     ``lines_per_page`` transaction lines, so the text of a very busy account is split over many rows
     instead of being gathered into one value.  ``lines``, ``summary`` and ``below`` may pass
@@ -334,15 +339,12 @@ def render_statements(
     below = below_minimum_dates(bank, as_of, minimums, acids, lines=lines) if below is None else below
     per_page = F.lit(lines_per_page)
 
-    line_text = F.concat_ws(
-        "",
-        F.rpad(F.col("line_no").cast("string"), 7, " "),
-        F.rpad(_date_text("dot"), 15, " "),
-        F.rpad(F.col("txntype"), 10, " "),
-        F.lpad(F.col("chqno").cast("string"), 12, " "),
-        F.lpad(_money_text(F.col("txnamt")), 18, " "),
-        F.lpad(_money_text(F.col("running_balance")), 22, " "),
+    widths = {"No": -6, "Posted": -12, "Kind": -6, "Cheque": 12, "Amount": 20, "Balance": 22}
+    values = (
+        F.col("line_no").cast("string"), _date_text("dot"), F.col("txntype"), F.col("chqno").cast("string"),
+        _money_text(F.col("txnamt")), _money_text(F.col("running_balance")),
     )
+    line_text = F.concat_ws("", *(_column(v, w) for v, w in zip(values, widths.values())))
     body = lines.select(
         "acid",
         F.floor((F.col("line_no") - 1) / per_page).cast("int").alias("page"),
@@ -352,31 +354,14 @@ def render_statements(
 
     header_text = F.concat_ws(
         "\n",
-        F.lit(RULE),
-        F.lit(bank_name.center(len(RULE)).rstrip()),
-        F.concat(
-            F.lit("List of Transactions from "),
-            F.date_format(start, "MMM"),
-            F.lit(" 1st to "),
-            _date_text(F.date_sub(end.cast("date"), 1)),
-            F.lit(" Report"),
-        ),
-        F.lit(RULE),
-        F.concat(F.lit("Product Name : "), F.coalesce(F.col("pid"), F.lit("-"))),
-        F.concat(
-            F.rpad(F.concat(F.lit("Account No : "), F.col("acid").cast("string")), 60, " "),
-            F.lit("Branch : "),
-            F.coalesce(F.col("brid"), F.lit("-")),
-        ),
-        F.concat(
-            F.rpad(F.concat(F.lit("Customer Name : "), F.coalesce(F.col("name"), F.lit("-"))), 60, " "),
-            F.lit("Cleared balance : "),
-            _money_text(F.col("cbal")),
-            F.lit(" INR"),
-        ),
-        F.concat(F.lit("Opening balance : "), _money_text(F.col("opening_balance"))),
-        F.lit(RULE),
-        F.lit("SL.NO  DATE           TXN TYPE     CHEQUE NO            AMOUNT        RUNNING BALANCE"),
+        F.lit(f"{bank_name}: account statement"),
+        F.concat(_date_text(start), F.lit(" to "), _date_text(F.date_sub(end.cast("date"), 1))),
+        F.lit(""),
+        F.concat_ws(" ", F.lit("Account"), F.col("acid").cast("string"), F.lit("of"), F.coalesce("name", F.lit("an unnamed holder"))),
+        F.concat(F.lit("held at "), F.coalesce("brid", F.lit("no branch")), F.lit(" as "), F.coalesce("pid", F.lit("no product"))),
+        F.concat(F.lit("Brought forward: "), _money_text(F.col("opening_balance"))),
+        F.lit(""),
+        F.lit("".join(f"{head:{'>' if width > 0 else '<'}{abs(width)}}" for head, width in widths.items())),
         F.lit(RULE),
     )
     header = summary.select(
@@ -385,20 +370,15 @@ def render_statements(
 
     dates = below.groupBy("acid").agg(F.array_sort(F.collect_list("day")).alias("_days"))  # <= 31 days
     last_page = F.greatest(F.floor((F.col("txn_count") - 1) / per_page), F.lit(0)).cast("int")
+    below_minimum = F.array_join(F.transform("_days", lambda d: _date_text(d)), ", ")
     footer_text = F.concat_ws(
         "\n",
         F.lit(RULE),
-        F.concat(F.lit("Total Number of Transactions    : "), F.col("txn_count").cast("string")),
-        F.concat(F.lit("Total Number of Cash Deposits   : "), F.col("cd_count").cast("string")),
-        F.concat(F.lit("Total Number of Cash Withdrawals: "), F.col("cw_count").cast("string")),
-        F.concat(F.lit("Total Number of Cheque Deposits : "), F.col("cqd_count").cast("string")),
-        F.lit("Dates when the balance dropped below the minimum balance for the product:"),
-        F.coalesce(
-            F.nullif(F.array_join(F.transform("_days", lambda d: _date_text(d)), "\n"), F.lit("")),
-            F.lit("None"),
+        F.concat(F.lit("Carried forward: "), _money_text(F.col("closing_balance"))),
+        F.format_string(
+            "Entries: %d, of them %d paid in as cash, %d by cheque and %d withdrawn", "txn_count", "cd_count", "cqd_count", "cw_count"
         ),
-        F.concat(F.lit("Closing Balance : "), _money_text(F.col("closing_balance"))),
-        F.lit(RULE),
+        F.when(F.size("_days") > 0, F.concat(F.lit("Under the minimum balance on "), below_minimum)),
     )
     footer = summary.join(dates, "acid", "left").select(
         "acid", last_page.alias("page"), F.lit(1 << 62).cast("long").alias("pos"), footer_text.alias("text")
@@ -415,3 +395,9 @@ def render_statements(
         "pages",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
     )
+
+
+def printed_statement(pages: DataFrame, acid: int) -> Iterator[str]:
+    """The statement of one account from its ``pages``, however many: page after page, as a file is written."""
+    own = pages.filter(F.col("acid") == acid).orderBy("page").select("text")
+    return (row["text"] for row in own.toLocalIterator())

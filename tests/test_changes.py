@@ -119,7 +119,7 @@ def test_hand_cases_from_the_rule_book(spark, scratch):
 
     ts = dt.datetime
     accounts = [
-        (101, "Praveen S", "Addr 1", "BR1", "SB", ts(2020, 1, 1), Decimal("1400"), Decimal("1400"), "O"),
+        (101, "Holder A", "Addr 1", "BR1", "SB", ts(2020, 1, 1), Decimal("1400"), Decimal("1400"), "O"),
         (168, "Anil", "Addr 2", "BR1 ", "sb", ts(2020, 1, 1), Decimal("1000"), Decimal("900"), "O"),
         (154, "Rita", None, "BR2", "CA", ts(2020, 1, 1), Decimal("1500"), Decimal("1500"), "C"),
     ]

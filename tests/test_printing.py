@@ -21,7 +21,8 @@ def _cents(value) -> Decimal:
 
 def test_statement_pages_round_trip(spark, sf_dir):
     bank = load_bank(spark, sf_dir)
-    pages = st.render_statements(bank, AS_OF, lines_per_page=7).collect()
+    printed = st.render_statements(bank, AS_OF, lines_per_page=7).cache()
+    pages = printed.collect()
     by_acct: dict[int, list] = {}
     for p in pages:
         by_acct.setdefault(p.acid, []).append(p)
@@ -32,12 +33,12 @@ def test_statement_pages_round_trip(spark, sf_dir):
         text = "\n".join(p.text for p in parts)
         for row in text.splitlines():
             fields = row.split()
-            if len(fields) == 8 and fields[0].isdigit():
-                line_no, mon, day, year, kind, chq, amount, running = fields
-                when = dt.datetime.strptime(f"{mon} {day} {year}", "%b %d, %Y").date()
+            if len(fields) == 6 and fields[0].isdigit():
+                line_no, when, kind, chq, amount, running = fields
+                when = dt.date.fromisoformat(when)
                 printed_lines[(acid, int(line_no), when, kind, int(chq), Decimal(amount), Decimal(running))] += 1
-            if row.startswith("Total Number of Transactions"):
-                printed_counts[acid] = int(row.split(":")[1])
+            if row.startswith("Entries: "):
+                printed_counts[acid] = int(row.split()[1].rstrip(","))
         assert sum(len(p.text.splitlines()) > 0 for p in parts) == len(parts)
     lines = st.statement_lines(bank, AS_OF).collect()
     expected = Counter(
@@ -47,6 +48,8 @@ def test_statement_pages_round_trip(spark, sf_dir):
     assert printed_lines == expected
     summary = {r.acid: r.txn_count for r in st.statement_summary(bank, AS_OF).collect()}
     assert printed_counts == summary
+    longest = max(by_acct.values(), key=len)
+    assert list(st.printed_statement(printed, longest[0].acid)) == [p.text for p in longest]
 
 
 def test_loan_text_round_trip(spark, sf_dir):
@@ -56,11 +59,11 @@ def test_loan_text_round_trip(spark, sf_dir):
     for r in lo.render_loans(bank).collect():
         for row in r.text.splitlines():
             fields = row.split()
-            if len(fields) == 5 and fields[0].isdigit():
-                month_no, mon, day, year, amount = fields
-                when = dt.datetime.strptime(f"{mon} {day} {year}", "%b %d, %Y").date()
+            if len(fields) == 3 and fields[0].isdigit():
+                month_no, when, amount = fields
+                when = dt.date.fromisoformat(when)
                 printed[(r.loan_id, int(month_no), when, Decimal(amount))] += 1
-            if row.startswith("Total Amount : INR "):
+            if row.startswith("To repay in all: "):
                 totals[r.loan_id] = Decimal(row.rsplit(" ", 1)[1])
     schedule = Counter((s.loan_id, s.month_no, s.due_ts.date(), s.amount) for s in lo.loan_schedule(bank).collect())
     assert printed == schedule
