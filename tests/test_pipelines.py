@@ -51,7 +51,7 @@ def test_loan_run_quarantines_and_schedules(spark, sf_dir, duck_sf, scratch):
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
     text = spark.read.parquet(f"{out}/loan_text.parquet")
     assert text.count() == book.filter("scheduled").count()
-    assert text.filter(~F.col("text").contains("Total Amount : INR ")).count() == 0
+    assert text.filter(~F.col("text").contains("To repay in all: ")).count() == 0
 
 
 def test_loan_hand_case(spark, scratch):
