@@ -18,8 +18,14 @@ from ledgerline.llm.common import as_bytes, read_table
 MIN_LEFT = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Where a sentence ends; a line of text has one, even if its last sentence was cut off.
-SENTENCE_END = re.compile(r"[.!?…:;][\"'”’»)\]]*(?=\s|$)|[。！？]")
+#: Where a sentence ends; a line of text has one, even if its last sentence was cut off.  The second part has the
+#: marks of other scripts: Chinese, Indic, Arabic, Armenian, Ethiopic, Khmer, Burmese, Tibetan, Mongolian and Syriac.
+#: Thai and Lao have none, so a line with a word of theirs counts as text.
+SENTENCE_END = re.compile(
+    r"[.!?…:;][\"'”’»)\]]*(?=\s|$)"
+    "|[。！？．｡।॥؟۔؛։՜՞።፧፨។៕။၊།༎᠃᠉܀܁܂]"
+    "|[\u0e01-\u0e4e\u0e81-\u0ecd]{4}"
+)
 #: Symbols and repeated marks that running text has few of, and the most of them per word.
 NOISE = re.compile(r"[#*$%&|<>{}=~^\\]|[!?]{2,}")
 MAX_NOISE = 0.3

@@ -32,8 +32,9 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-#: Rules become one expression; more than this many call for a table of rules instead.
+#: A list of rules becomes one expression; more than this many are given as a table.
 MAX_RULES = 1000
+_DECISION = "struct<rule:string,verdict:string>"
 
 
 def host_of(url: Column) -> Column:
@@ -49,8 +50,8 @@ def path_of(url: Column) -> Column:
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """``struct<rule, verdict>`` of the longest rule that fits; null if none does."""
     if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
-    longest = sorted(rules, key=lambda r: len(r.host + r.path), reverse=True)
+        raise ValueError(f"more than {MAX_RULES} rules: give them as a table (verdict, host, path)")
+    longest = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host)), reverse=True)
     cases = [
         F.when(
             ((host == r.host) | host.endswith(f".{r.host}")) & path.startswith(r.path),
@@ -58,7 +59,29 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         )
         for r in longest
     ]
-    return F.coalesce(*cases, F.lit(None).cast("struct<rule:string,verdict:string>"))
+    return F.coalesce(*cases, F.lit(None).cast(_DECISION))
+
+
+def with_rule(rows: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """``rows`` (with ``host`` and ``path``) and ``own``, the decision of :func:`fitting_rule`.
+
+    A table of rules may have any size: each distinct address meets the rules of its host and of the
+    domains above it, as equal keys of a join."""
+    if not isinstance(rules, DataFrame):
+        return rows.withColumn("own", fitting_rule(F.col("host"), F.col("path"), rules))
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    named = rules.select("verdict", F.col("host").alias("domain"), F.col("path").alias("start"))
+    fitting = (
+        rows.select("host", "path").distinct()
+        .withColumn("domain", F.explode(domains))
+        .join(named, "domain")
+        .where(F.col("path").startswith(F.col("start")))
+    )
+    rule = F.concat("domain", "start")
+    longest = F.struct(F.length(rule), F.length("domain"), "verdict")  # of two equal rules, block goes before allow
+    own = fitting.groupBy("host", "path").agg(F.max_by(F.struct(rule.alias("rule"), "verdict"), longest).alias("own"))
+    return rows.join(own, ["host", "path"], "left")
 
 
 def canonical_form(host: Column, path: Column) -> Column:
@@ -87,17 +110,18 @@ def _declared(html: Column, host: Column) -> Column:
 
 def url_verdicts(
     pages: DataFrame,
-    rules: Sequence[Rule] = RULES,
+    rules: Sequence[Rule] | DataFrame = RULES,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str | None = "html",
     redirects: DataFrame | None = None,
+    usual_redirects: bool = True,
 ) -> DataFrame:
     """``<id_col>, host, path, rule, verdict`` of every row of ``pages``.
 
-    The longest fitting rule decides.  Pages that no rule fits are judged with their aliases: the
-    component over canonical links and refresh redirects in the HTML, over the usual redirects to an
-    address's plain spelling, and over ``redirects`` (columns ``source`` and ``target``, URLs).  If a
+    The longest fitting rule decides; ``rules`` is a short list or a table (``verdict, host, path``).  Pages that no rule fits are judged with their aliases: the
+    component over canonical links and refresh redirects in the HTML, with ``usual_redirects`` over those to an
+    address's plain spelling, which are assumed and not seen, and over ``redirects`` (columns ``source`` and ``target``, URLs).  If a
     rule allows any alias the page is allowed, else if one blocks any alias it is blocked, else it is
     allowed.  A null URL, or one without ``://``, has an empty host and path, no alias, and is
     allowed.  Null HTML declares no links; repeated rows give repeated results.
@@ -108,9 +132,9 @@ def url_verdicts(
         F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), html.alias("html")
     )
     address = F.concat(host, path)
+    plain = F.array(canonical_form(host, path) if usual_redirects else address)
     links = parts.where(host != "").select(
-        address.alias("source"),
-        F.explode(F.array_append(_declared(F.col("html"), host), canonical_form(host, path))).alias("target"),
+        address.alias("source"), F.explode(F.concat(_declared(F.col("html"), host), plain)).alias("target")
     )
     if redirects is not None:
         ends = [F.concat(host_of(F.col(c)), path_of(F.col(c))).alias(c) for c in ("source", "target")]
@@ -118,10 +142,10 @@ def url_verdicts(
     aliases = connected_components(links, "source", "target")
     node_host = F.substring_index("node", "/", 1)
     node_path = F.expr("substring(node, length(substring_index(node, '/', 1)) + 1)")
-    decided = aliases.withColumn("own", fitting_rule(node_host, node_path, rules)["verdict"])
-    groups = decided.groupBy("component").agg(F.min("own").alias("inherited"))  # allow sorts before block
+    decided = with_rule(aliases.select("component", node_host.alias("host"), node_path.alias("path")), rules)
+    groups = decided.groupBy("component").agg(F.min("own.verdict").alias("inherited"))  # allow sorts before block
     inherited = aliases.join(groups.where("inherited IS NOT NULL"), "component").select("node", "inherited")
-    judged = parts.select("id", "host", "path", fitting_rule(host, path, rules).alias("own"), address.alias("node"))
+    judged = with_rule(parts.select("id", "host", "path", address.alias("node")), rules)
     return judged.join(inherited, "node", "left").select(
         F.col("id").alias(id_col),
         "host",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ledgerline.llm import url_filter
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.url_filter import url_verdicts
 
@@ -34,3 +37,19 @@ def test_verdicts(spark):
     assert found[6][2:] == ("example.org/es/", "block")
     assert found[7] == found[8] == ("", "", None, "allow") and found[9][3] == "allow"
     assert url_verdicts(frame.limit(0)).count() == 0
+
+
+def test_table_of_rules_decides_like_a_list(spark):
+    """Also among very many rules that fit nothing."""
+    hosts = ["example.org", "www.example.org", "a.example.org", "shop.com", "badexample.org", "org", ""]
+    urls = [f"https://{h}{p}" for h in hosts for p in ("/", "/es/x", "/en/12", "/fr/", "/de/index.html", "")] + [None, "no url"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("html", F.lit(None).cast("string"))
+    listed = spark.createDataFrame(list(url_filter.RULES), "verdict string, host string, path string")
+    many = spark.range(200_000).select(F.lit("block").alias("verdict"), F.concat(F.lit("h"), "id", F.lit(".net")).alias("host"), F.lit("/").alias("path"))
+    for usual in (True, False):
+        expected, found = (
+            sorted(map(tuple, url_filter.url_verdicts(pages, rules, usual_redirects=usual).collect()))
+            for rules in (url_filter.RULES, listed.unionByName(many))
+        )
+        assert found == expected
+    assert {row[-1] for row in found} == {"allow", "block"}
