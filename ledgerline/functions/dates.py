@@ -94,5 +94,6 @@ def in_period(bank, lo: TimeLike | None = None, hi: TimeLike | None = None, hi_i
         if lo is not None:
             cond = cond & (month >= F.trunc(as_timestamp(lo).cast("date"), "month"))
         if hi is not None:
-            cond = cond & (month <= F.trunc(as_timestamp(hi).cast("date"), "month"))
+            first = month.cast("timestamp_ntz")
+            cond = cond & ((first <= as_timestamp(hi)) if hi_inclusive else (first < as_timestamp(hi)))
     return cond

@@ -2,8 +2,9 @@
 
 The stored ``cbal`` is the *current* balance, so a statement's opening balance is ``cbal`` minus the
 signed sum of every kept transaction from the period start onwards (later and future-dated rows
-included).  Lines are numbered per account by ``dot, tno`` and carry a running balance,
-computed in hourly chunks (see :mod:`ledgerline.operators.skew`).
+included).  Where a bank stores the sums of each month (:mod:`ledgerline.operators.month_nets`), these stand
+for all later transactions, and only the period's own are read.  Lines are numbered per account by
+``dot, tno`` and carry a running balance, computed in hourly chunks (see :mod:`ledgerline.operators.skew`).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from ledgerline.functions import add_months, code, month_start, round_half_up, s
 from ledgerline.functions.dates import in_period
 from ledgerline.functions.money import exact_ratio
 from ledgerline.operators.base import account_master, ledger, per_row
+from ledgerline.operators.month_nets import net_since
 from ledgerline.operators.oracle_sql import half_up_div, with_base
 from ledgerline.operators.rules import DEFAULT_MINIMUMS, minimum_for
 from ledgerline.operators.skew import hour_chunk, ordered_running
@@ -64,10 +66,13 @@ def _kept_rows(bank, as_of, acids=None, part: str = "all") -> DataFrame:
     return rows.withColumn("txntype", code("txntype")).withColumn("_signed", signed_amount())
 
 
-def _openings(bank, kept: DataFrame, acids=None, opening: str = "stored") -> DataFrame:
-    """Per master account: stored cbal and the opening balance of the period (``opening='zero'``
-    starts every statement from zero, as a blank statement form does)."""
-    later = kept.groupBy("acid").agg(F.sum("_signed").alias("_since_start"))
+def _balances_after(bank, as_of, acids=None, opening: str = "stored") -> DataFrame:
+    """Per master account: stored cbal and, as ``opening_balance``, the one at the period's end
+    (``opening='zero'``: zero, for blank statement forms)."""
+    if bank.has("month_nets"):
+        later = net_since(bank, period_bounds(as_of)[1])
+    else:
+        later = _kept_rows(bank, as_of, acids, "after").groupBy("acid").agg(F.sum("_signed").alias("_since_start"))
     m = account_master(bank, ["acid", "pid", "brid", "name", "cbal"])
     m = _of_accounts(m, acids)
     value = (
@@ -82,10 +87,9 @@ def _lines_with_pid(bank, as_of, acids=None, opening: str = "stored") -> DataFra
     disjoint ranges; the period total per account comes from the period rows themselves (the same
     de-duplication exchange serves both), so every ledger row is read and shuffled once."""
     in_period_rows = _kept_rows(bank, as_of, acids, "period")
-    later = _kept_rows(bank, as_of, acids, "after")
     # Opening = cbal - (rows after the period) - (rows of the period); the second part is the
     # period total that the line numbering below computes anyway.
-    after_period = _openings(bank, later, acids, opening).select("acid", "pid", "opening_balance")
+    after_period = _balances_after(bank, as_of, acids, opening).select("acid", "pid", "opening_balance")
     lines = ordered_running(
         in_period_rows,
         ["acid"],
@@ -142,7 +146,8 @@ SELECT acid, line_no, dot, txntype, chqno, txnamt, running_balance FROM lines"""
 def statement_summary(bank, as_of, acids=None) -> DataFrame:
     """Statement header and totals of every master account (idle accounts get zero counts)."""
     start, end = period_bounds(as_of)
-    kept = _kept_rows(bank, as_of, acids)
+    stored = bank.has("month_nets")
+    kept = _kept_rows(bank, as_of, acids, "period" if stored else "all")
     in_period = F.col("dot") < end
     per_acct = kept.groupBy("acid").agg(
         F.sum("_signed").alias("_since_start"),
@@ -154,6 +159,8 @@ def statement_summary(bank, as_of, acids=None) -> DataFrame:
     )
     m = account_master(bank, ["acid", "pid", "brid", "name", "cbal"])
     m = _of_accounts(m, acids)
+    if stored:
+        per_acct = per_acct.drop("_since_start").join(net_since(bank, start), "acid", "full")
     opening = F.col("cbal") - F.coalesce(F.col("_since_start"), F.lit(0))
     return m.join(per_acct, "acid", "left").select(
         "acid",
@@ -181,6 +188,8 @@ SELECT op.acid, upper(rtrim(op.pid)) AS pid, upper(rtrim(op.brid)) AS brid, op.n
        coalesce(agg.cqd, 0) AS cqd_count, op.opening + coalesce(agg.s, 0) AS closing_balance
 FROM op LEFT JOIN agg ON agg.acid = op.acid""")
 
+CLOSED_MONTH_SQL = STATEMENT_SUMMARY_SQL.replace("2023-12-", "2023-07-").replace("2024-01-01", "2023-08-01")
+
 
 def below_minimum_dates(
     bank, as_of, minimums: Mapping[str, int] | None = None, acids=None, lines: DataFrame | None = None

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import add_months
 from ledgerline.operators import activity as ac
 from ledgerline.operators import changes as c
 from ledgerline.operators import ledger as lg
 from ledgerline.operators import loans as lo
+from ledgerline.operators import month_nets as mn
 from ledgerline.operators import spellings
 from ledgerline.operators import statements as st
 from ledgerline.operators.audit import integrity_violations
@@ -67,10 +69,11 @@ def daily_ledger_posting(
 
     accepted = posted.filter(F.col("verdict") == lg.ACCEPTED).select(*TXN_COLUMNS)
     high, normal = route_high_value(bank, threshold, rows=accepted)
+    nets = {"month_nets": mn.month_nets(accepted)} if bank.has("month_nets") else {}
     snap.save_bank(
         bank,
         done=["txn_batch"],
-        added={"txns": normal, "high_value_txns": high, "charges": lg.posting_charges(posted)},
+        added={"txns": normal, "high_value_txns": high, "charges": lg.posting_charges(posted), **nets},
         accounts=c.replace_balances(bank.accounts, lg.closing_balances(posted)),
     )
     return posted
@@ -127,6 +130,24 @@ def monthly_statement_run(spark: SparkSession, path: str, as_of=None, out: str |
     return summary
 
 
+def close_months(spark: SparkSession, path: str, out: str | None = None) -> str:
+    """Store what each account's transactions add up to per month, and the ledger by month if it is not yet;
+    return the folder of the new bank, which posting and amendments keep current."""
+    bank = load_bank(spark, path)
+    snap = Snapshot(spark, "close_months", out)
+    by_month = {} if bank.unique_tno else {"txns": bank.txns.select(*TXN_COLUMNS).limit(0)}
+    snap.save_bank(bank, added=by_month, month_nets=mn.ledger_nets(c.with_high_value(bank)))
+    return snap.path
+
+
+def closed_month_statements(spark: SparkSession, path: str, month: str = "2023-07-01", out: str | None = None) -> DataFrame:
+    """Statement summaries of a ``month`` long past, from the transactions of that month and the stored sums of
+    later ones; months are closed first if the bank has no such sums."""
+    if not load_bank(spark, path).has("month_nets"):
+        path = close_months(spark, path, out)
+    return st.statement_summary(c.with_high_value(load_bank(spark, path)), add_months(month, 1))
+
+
 def loan_statement_run(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Terms and full schedules for every loan; loans that cannot be scheduled are quarantined with
     their reason.  Returns one row per loan."""
@@ -150,6 +171,7 @@ def amendment_run(spark: SparkSession, path: str, pct: int = 10, out: str | None
     saved = snap.save("amendment_outcomes", outcomes)
     snap.save("quarantine", saved.filter(F.col("outcome") != "APPLIED"))
     amended = snap.save("amended_txns", amended)
+    nets = {"month_nets": mn.amended_nets(amended, saved)} if bank.has("month_nets") else {}
     # A transaction stays in the table that it was posted to, whatever its new amount.
     apart = {}
     if bank.has("high_value_txns"):
@@ -160,7 +182,7 @@ def amendment_run(spark: SparkSession, path: str, pct: int = 10, out: str | None
     snap.save_bank(
         bank,
         done=["txn_amendments"],
-        added={"txns": c.delete_rows(c.ledger_months(bank, months), amended, "tno").unionByName(amended)},
+        added={"txns": c.delete_rows(c.ledger_months(bank, months), amended, "tno").unionByName(amended), **nets},
         months=months,
         accounts=c.replace_balances(bank.accounts, balances),
         **apart,

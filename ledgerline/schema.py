@@ -86,6 +86,7 @@ TABLES: dict[str, StructType] = {
 KEPT_TABLES: dict[str, StructType] = {
     "high_value_txns": TABLES["txns"],
     "charges": _struct(("acid", LongType()), ("rule", StringType()), ("period", DateType()), ("penalty", PENALTY)),
+    "month_nets": _struct(("acid", LongType()), ("month", DateType()), ("net", TOTAL)),
 }
 
 # Code columns compared the way the source system does: trailing blanks and case are ignored.

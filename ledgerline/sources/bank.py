@@ -87,6 +87,8 @@ class Bank:
     high_value_txns = cached_property(lambda self: self._kept("high_value_txns"))
     #: Penalties debited so far, per account, rule and period; money paid back is negative.
     charges = cached_property(lambda self: self._kept("charges"))
+    #: What the transactions of each account and month add up to, once months have been closed.
+    month_nets = cached_property(lambda self: self._kept("month_nets"))
 
     @staticmethod
     def _if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
