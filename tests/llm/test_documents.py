@@ -104,6 +104,28 @@ def test_repeated_windows_go(docs, rows, empty, monkeypatch, frequent):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_windows_of_one_minimiser_are_counted_in_passes(monkeypatch):
+    words = [b"%d" % (i % 50) for i in range(200)]
+    strings = [b" ".join(words[i : i + 69]) for i in (0, 3, 60, 110)]
+    at_once = substring_dedup.repeated_windows(strings, [1, 1, 2, 1], 35)
+    monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", 20)
+    assert substring_dedup.repeated_windows(strings, [1, 1, 2, 1], 35) == at_once and any(at_once.values())
+
+
+def test_a_passage_in_every_document_travels_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    monkeypatch.setattr(substring_dedup, "FREQUENT", 300)
+    passage = " ".join(f"shared{i}" for i in range(40))
+    own = F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.concat_ws("x", "id", i)))
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", own, F.lit(passage), own).alias("text"))
+    # The words around the passage occur twice in each document, so nothing is left.
+    assert {(r.n_words, r.n_removed) for r in substring_dedup.remove_repeats(docs).collect()} == {(120, 120)}
+    blocks = docs.mapInArrow(substring_dedup._read_blocks, substring_dedup._PARTS).checkpoint()
+    frequent = substring_dedup.frequent_runs(blocks, 5)
+    assert len(frequent) == 36
+    assert substring_dedup.repeated_common(blocks, 35, 5, frequent).count() == 6 * blocks.count()
+
+
 def test_a_common_phrase_does_not_gather_its_surroundings():
     pick = np.random.default_rng(1)
     docs = pick.integers(1, 1 << 60, (500, 75)).astype(np.uint64)
