@@ -19,12 +19,12 @@ delete_amended = bank_job(c.delete_amended)
 
 
 def scan_bank(spark: SparkSession, path: str) -> DataFrame:
-    """Open every bank table with its declared schema (a table whose stored columns or types differ
+    """Open every bank table with its declared schema (a table with any file whose columns or types differ
     is refused with :class:`ledgerline.sources.SchemaMismatch`), normalise codes in all of them, and
     return the normalised transactions."""
     bank = load_bank(spark, path, normalise=True)
     for name in TABLES:
-        bank.table(name)
+        bank.checked(name)
     return bank.txns
 
 

@@ -7,12 +7,16 @@ it uses, and Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerline.functions.codes import code
@@ -30,6 +34,39 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
+def _stored_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each file its columns, read from the footer."""
+    for batch in batches:
+        files = batch.column("file").to_pylist()
+        shapes = []
+        for file in files:
+            system, path = FileSystem.from_uri(file)
+            stored = from_arrow_schema(pq.read_schema(path, filesystem=system), prefer_timestamp_ntz=True)
+            shapes.append(json.dumps(_shape(stored)))
+        yield pa.record_batch([pa.array(files, pa.string()), pa.array(shapes, pa.string())], ["file", "columns"])
+
+
+def check_files(spark: SparkSession, folder: str, declared: StructType) -> None:
+    """Refuse ``folder`` if the columns or types of any file in it differ from ``declared``.
+
+    The footers are read by the executors.  On file systems that only Spark can open, its merged schema
+    is compared instead, which doesn't show a column that just some files lack."""
+    files = spark.read.schema(declared).parquet(folder).inputFiles()
+    if len(files) < 2:
+        return  # opening the table has compared it
+    try:
+        FileSystem.from_uri(files[0])
+    except (pa.ArrowException, OSError):
+        merged = spark.read.option("mergeSchema", "true").parquet(folder).schema
+        wrong = None if set(_shape(declared)) >= set(_shape(merged)) - {("txn_month", "date")} else (folder, merged.simpleString())
+    else:
+        names = spark.createDataFrame([(f,) for f in files], "file string")
+        stored = names.repartition(min(len(files), 1000)).mapInArrow(_stored_columns, "file string, columns string")
+        wrong = stored.filter(F.col("columns") != json.dumps(_shape(declared))).first()
+    if wrong:
+        raise SchemaMismatch(f"{wrong[0]}: stored columns {wrong[1]} differ from the declared {declared.simpleString()}")
+
+
 def normalise_codes(df: DataFrame) -> DataFrame:
     """Trim trailing blanks from and upper-case every code column present; other columns untouched."""
     return df.select(
@@ -74,6 +111,13 @@ class Bank:
             self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def checked(self, name: str) -> DataFrame:
+        """Table ``name`` after comparing every one of its files with the declared schema."""
+        table = self.table(name)
+        for folder, _ in self.parts(name):
+            check_files(self.spark, folder, TABLES[name])
+        return table
+
     def has(self, name: str) -> bool:
         """Whether the snapshot holds table ``name``."""
         return self._if_stored(lambda: self.table(name)) is not None
