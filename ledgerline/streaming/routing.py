@@ -1,8 +1,7 @@
 """Validate transactions as they arrive and route each to the ledger, high-value or reject sink.
 
-Re-sent copies (same ``tno``) are dropped by a streaming de-duplication whose state is kept for a
-retention period of processing time (copies are retries that arrive soon after the original), so
-the state stays bounded.  Every micro-batch is written once with ``foreachBatch`` into a directory
+Re-sent copies (same ``tno``) are dropped, however late they arrive; the state holds intervals of seen numbers
+(see :mod:`ledgerline.streaming.seen`).  Every micro-batch is written once with ``foreachBatch`` into a directory
 named by its batch id, overwritten if the batch is replayed after a failure: a restart from the
 checkpoint neither loses nor duplicates rows.
 """
@@ -16,21 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.ledger import violation_list
 from ledgerline.operators.rules import open_accounts
+from ledgerline.streaming.seen import first_arrivals
 
 SINKS = ("LEDGER", "HIGH_VALUE", "REJECTED")
 
 
-def routed(stream: DataFrame, bank, threshold: int = 50000, retention: str = "45 days") -> DataFrame:
+def routed(stream: DataFrame, bank, threshold: int = 50000) -> DataFrame:
     """The stream with ``violations`` and ``sink`` per distinct ``tno``."""
     # Static side, computed once and kept (memory, then disk) for every micro-batch instead of
     # re-deriving the account master per batch.
     opened = open_accounts(bank).withColumn("_open", F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
-    distinct = (
-        stream.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", retention)
-        .dropDuplicatesWithinWatermark(["tno"])
-    )
-    tagged = distinct.join(opened, "acid", "left").withColumn(
+    tagged = first_arrivals(stream).join(opened, "acid", "left").withColumn(
         "violations", violation_list(F.col("_open"))
     )
     sink = (
