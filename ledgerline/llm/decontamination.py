@@ -99,15 +99,25 @@ class ItemIndex:
     def __init__(self, texts: list[str], shortest: int, min_coverage: float):
         self.shortest, self.min_coverage = shortest, min_coverage
         self.numbers: dict[bytes, int] = {}
-        self.items, seeds, owners = [], [], []
+        self.items, seeds, owners, times = [], [], [], []
         for i, text in enumerate(texts):
             words = caseless(text.encode()).split()
             self.items.append(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int64))
-            seeds.append(np.unique(window_hashes(self.items[-1], shortest)))
-            owners.append(np.full(len(seeds[-1]), i))
+            own, often = np.unique(window_hashes(self.items[-1], shortest), return_counts=True)
+            seeds.append(own)
+            times.append(often)
+            owners.append(np.full(len(own), i))
         codes = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
         order = np.argsort(codes, kind="stable")
         self.seeds, self.owners = codes[order], np.concatenate(owners)[order] if owners else order
+        self.times = np.concatenate(times)[order] if times else order
+        self.needed = np.array([min_coverage * len(item) for item in self.items])
+
+    def candidates(self, spans: set[tuple[int, int]]) -> list[int]:
+        """Items with enough seeds in ``spans`` of the index to be covered, each seed covering its own words."""
+        places = np.concatenate([np.arange(a, b) for a, b in spans])
+        words = self.shortest * np.bincount(self.owners[places], self.times[places], len(self.items))
+        return np.flatnonzero((words > 0) & (words >= self.needed)).tolist()
 
     def search(self, text: bytes | None) -> list[dict]:
         """Items covered enough by the tiles they share with ``text``; ``item`` is the place in the block."""
@@ -133,7 +143,7 @@ class ItemIndex:
         around = np.where(kept, numbers, -1)[places]
         shared, found = np.unique(codes[seeded]), []
         spans = {(a, b) for a, b in zip(left[seeded].tolist(), right[seeded].tolist())}
-        for i in sorted({int(o) for a, b in spans for o in self.owners[a:b]}):
+        for i in self.candidates(spans):
             item = self.items[i]
             hits = np.flatnonzero(np.isin(window_hashes(item, self.shortest), shared))
             reach = np.unique((hits[:, None] + np.arange(self.shortest)).ravel())

@@ -302,3 +302,14 @@ def test_standard_headers_and_whole_licenses():
         start = len("“Foo” é, (c) Bar. ")
         (found,) = index.scan(f"“Foo” é, (c) Bar. {text} Code.".encode())
         assert found["license"] == name and found["start"] - start < 5 and found["end"] >= start + len(text) - 5
+
+
+def test_items_that_share_a_phrase_are_not_all_tiled(monkeypatch):
+    phrase = "answer the following question with one word"
+    items = [f"{phrase} " + " ".join(f"w{i}x{j}" for j in range(20)) for i in range(2000)]
+    items.append("again and again and again and again and again and again")
+    index, tiled, tiles = decontamination.ItemIndex(items, 5, 0.5), [], decontamination.greedy_tiles
+    monkeypatch.setattr(decontamination, "greedy_tiles", lambda *a: tiled.append(1) or tiles(*a))
+    assert [f["item"] for f in index.search(f"so {items[7]} and {phrase}".encode())] == [7]
+    assert [f["item"] for f in index.search(items[-1].encode())] == [2000]
+    assert len(tiled) == 2
