@@ -8,7 +8,7 @@ loan is bounded by the tenure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import exact_ratio
@@ -21,6 +21,16 @@ def _loans(bank) -> DataFrame:
     return distinct_rows(bank.loans, "loan_id")  # repeated rows are copies
 
 
+def _planned_loans(bank) -> DataFrame:
+    """Loans that can be scheduled, with their terms, dealt to as many tasks as shuffles have.
+
+    Their plans are hundreds of times larger than they are, which Spark cannot know when it joins small
+    partitions into one."""
+    tasks = int(bank.spark.conf.get("spark.sql.shuffle.partitions"))
+    loans = distinct_rows(bank.loans.repartition(tasks, "loan_id"), "loan_id")
+    return _terms(loans.filter(_reason().isNull()))
+
+
 def _reason():
     return (
         F.when(F.col("tenure_years") < 1, "BAD_TENURE")
@@ -91,18 +101,21 @@ SELECT loan_id, reason IS NULL AS scheduled, reason,
 FROM r"""
 
 
+def _due(month_no: Column) -> Column:
+    return F.timestamp_add("MONTH", month_no, F.col("start_ts"))
+
+
 def loan_schedule(bank) -> DataFrame:
     """One row per loan and month 1 .. 12 * tenure: due time (start plus that many calendar months,
     each computed from the start, time of day kept, month-end clamped) and the instalment."""
-    good = _terms(_loans(bank).filter(_reason().isNull()))
-    months = good.select(
+    months = _planned_loans(bank).select(
         "loan_id", "start_ts", "instalment",
         F.explode(F.sequence(F.lit(1), F.col("n_instalments"))).alias("month_no"),
     )
     return months.select(
         "loan_id",
         F.col("month_no").cast("int").alias("month_no"),
-        F.timestamp_add("MONTH", F.col("month_no"), F.col("start_ts")).alias("due_ts"),
+        _due(F.col("month_no")).alias("due_ts"),
         F.col("instalment").alias("amount"),
     )
 
@@ -117,15 +130,17 @@ FROM t, range(1, 12 * tenure_years + 1) AS g(m)"""
 
 def render_loans(bank) -> DataFrame:
     """One printable repayment plan per loan (at most 12 * 255 lines, so bounded), with the total to
-    repay.  Output ``loan_id, text``."""
-    terms = _terms(_loans(bank).filter(_reason().isNull()))
-    line = F.concat_ws(
-        "", F.lpad(F.col("month_no").cast("string"), 5, " "), F.lit("  "), F.date_format("due_ts", "yyyy-MM-dd"),
-        F.lpad(F.col("amount").cast("string"), 18, " "),
-    )
-    lines = loan_schedule(bank).groupBy("loan_id").agg(
-        F.array_sort(F.collect_list(F.struct("month_no", line.alias("text")))).alias("_lines")
-    )
+    repay.  Output ``loan_id, text``.
+
+    Each plan is printed from its loan's own row: plans are far larger than loans, so they are
+    neither shuffled nor joined."""
+
+    def line(month_no: Column) -> Column:
+        return F.concat_ws(
+            "", F.lpad(month_no.cast("string"), 5, " "), F.lit("  "), F.date_format(_due(month_no), "yyyy-MM-dd"),
+            F.lpad(F.col("instalment").cast("string"), 18, " "),
+        )
+
     rupees = [F.col(c).cast("decimal(38,2)").cast("string") for c in ("principal", "total")]
     text = F.concat_ws(
         "\n",
@@ -133,8 +148,8 @@ def render_loans(bank) -> DataFrame:
         F.concat(rupees[0], F.lit(" rupees over "), F.col("tenure_years").cast("string"), F.lit(" years at "),
                  F.col("roi").cast("string"), F.lit("% a year on the full amount")),
         F.lit(""),
-        F.array_join(F.col("_lines.text"), "\n"),
+        F.array_join(F.transform(F.sequence(F.lit(1), F.col("n_instalments")), line), "\n"),
         F.lit(""),
         F.concat(F.lit("To repay in all: "), rupees[1]),
     )
-    return terms.join(lines, "loan_id").select("loan_id", text.alias("text"))
+    return _planned_loans(bank).select("loan_id", text.alias("text"))

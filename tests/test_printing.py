@@ -68,3 +68,9 @@ def test_loan_text_round_trip(spark, sf_dir):
     schedule = Counter((s.loan_id, s.month_no, s.due_ts.date(), s.amount) for s in lo.loan_schedule(bank).collect())
     assert printed == schedule
     assert totals == {t.loan_id: _cents(t.total) for t in lo.loan_terms(bank).collect()}
+
+
+def test_loan_plans_are_not_joined(spark, sf_dir):
+    """Plans grow to many times the size of their loans, so a join might send all of them to the driver."""
+    plan = lo.render_loans(load_bank(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "collect_list" not in plan
