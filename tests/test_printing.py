@@ -74,3 +74,10 @@ def test_loan_plans_are_not_joined(spark, sf_dir):
     """Plans grow to many times the size of their loans, so a join might send all of them to the driver."""
     plan = lo.render_loans(load_bank(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "collect_list" not in plan
+
+
+def test_loan_plans_are_printed_by_all_tasks(spark, sf_dir):
+    bank = load_bank(spark, sf_dir)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for plans in (lo.render_loans(bank), lo.loan_schedule(bank)):
+        assert plans.rdd.getNumPartitions() == tasks
