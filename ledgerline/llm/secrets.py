@@ -151,11 +151,13 @@ def train_ratios(words: DataFrame, text_col: str = "text") -> str:
     input; it is returned as text, for use as a constant.
     """
     text = F.col(text_col)
-    pairs = words.where(F.length(text) > 1).select(
-        F.explode(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, 2))).alias("pair")
+    # Words are counted first, so each distinct one is taken apart once.
+    counted = words.where(F.length(text) > 1).groupBy(text).count()
+    pairs = counted.select(
+        F.explode(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, 2))).alias("pair"), "count"
     )
     candidates = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$"))
-    corpus = {(r.pair[0], r.pair[1]): r["count"] for r in candidates.groupBy("pair").count().collect()}
+    corpus = {(r.pair[0], r.pair[1]): r["n"] for r in candidates.groupBy("pair").agg(F.sum("count").alias("n")).collect()}
     shipped = pair_counts(shipped_text("identifiers.txt").split())
     likely, ordinary = random_chances(), ordinary_chances(corpus, shipped)
     ratios = {(ord(a), ord(b)): math.log(likely[a, b] / ordinary[a, b]) for a, b in likely}
@@ -213,8 +215,11 @@ def secret_spans(text: Column, ratios: str) -> Column:
 
 
 def ordinary_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The first long word of each text, as a sample of the corpus's ordinary strings."""
-    return docs.select(F.regexp_extract(F.coalesce(F.col(text_col), F.lit("")), IDENTIFIER, 0).alias("text"))
+    """All long words of all texts, repeats included: the corpus's ordinary strings.
+
+    Parts of strings that are scored themselves are left out, or random ones would pass for ordinary."""
+    words = F.regexp_extract_all(F.col(text_col), F.lit(f"{CANDIDATE}|({IDENTIFIER})"), F.lit(1))
+    return docs.select(F.explode(words).alias("text")).where("text <> ''")
 
 
 def _listed(spans: Column) -> Column:

@@ -264,6 +264,15 @@ def test_verdicts_do_not_depend_on_the_size_of_the_corpus(spark):
     assert secrets.train_ratios(words) == secrets.train_ratios(words.crossJoin(spark.range(1000)).select("text"))
 
 
+def test_ordinary_strings_are_learned_from_every_word(spark):
+    words = [w for i in range(40) for w in prose(i, 30).split()] + ["Understanding", "long_identifier", "Understanding"]
+    one_each = spark.createDataFrame([(w,) for w in words] + [(None,)], "text string")
+    together = spark.createDataFrame([(" ".join(words),)], "text string")
+    assert secrets.train_ratios(secrets.ordinary_words(one_each)) == secrets.train_ratios(secrets.ordinary_words(together))
+    long_ones = sorted(w for w in words if len(w) >= 8)
+    assert sorted(r.text for r in secrets.ordinary_words(together).collect()) == long_ones
+
+
 def test_random_strings_of_any_encoding_and_ordinary_ones(spark):
     pick = random.Random(8)
     keys = ["".join(pick.choice(e) for _ in range(40)) for e in secrets.ENCODINGS for _ in range(20)]  # made-up keys
