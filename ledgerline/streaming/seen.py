@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: Numbers are dealt to GROUPS groups in runs of RUN (powers of two); a group's runs follow each other without gaps.
-GROUPS, RUN = 64, 1024
+#: Groups are many more than tasks, so that each task gets about as many transactions as any other.
+GROUPS, RUN = 4096, 1024
 
 
 def is_seen(seen: np.ndarray, numbers: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.sources.bank import load_bank
-from ledgerline.streaming.seen import first_arrivals, is_seen, with_numbers
+from ledgerline.streaming.seen import GROUPS, RUN, first_arrivals, is_seen, with_numbers
 
 
 def test_intervals_equal_a_set():
@@ -45,3 +45,10 @@ def test_copies_of_any_age_are_dropped_and_values_stay_exact(spark, sf_dir, scra
     assert got.filter(numbered).count() == rows.filter(numbered).count()
     state = spark.read.format("statestore").load(f"{scratch}/seen-ck").select(F.length("value.groupState.seen").alias("size"))
     assert state.agg(F.sum("size")).first()[0] / 16 < 0.05 * txns.count()
+
+
+def test_numbers_are_dealt_evenly_to_tasks(spark):
+    """A task's share of a million numbers is close to every other's."""
+    runs = spark.range(1_000_000 // RUN * 8).select(F.pmod("id", F.lit(GROUPS)).alias("group"))
+    sizes = runs.repartition(24, "group").groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count") / F.avg("count")).first()[0] < 1.5
