@@ -7,12 +7,15 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import ledger as lg
 from ledgerline.operators.base import ledger
+from ledgerline.operators.changes import with_txn_month
 from ledgerline.plans import ledger as jl
 from ledgerline.plans import pipelines as jp
 from ledgerline.plans import questions as jq
 from ledgerline.schema import TABLES, TXN_COLUMNS
 from ledgerline.sources.bank import load_bank
+from ledgerline.sources.snapshot import write_table
 from tests.compare import rows_of
 
 
@@ -78,3 +81,19 @@ def test_debited_accounts_keep_all_rows_and_columns(spark, odd_dir, scratch):
     old, new = load_bank(spark, odd_dir).accounts, load_bank(spark, out).accounts
     assert rows_of(old.drop("cbal", "ubal")) == rows_of(new.drop("cbal", "ubal"))
     assert rows_of(new.join(debits, "acid", "left_semi").select("acid", "cbal").distinct()) == rows_of(debits.select("acid", "cbal"))
+
+
+def test_amendments_search_the_ledger_once(spark, sf_dir):
+    """What follows from the requests is worked out on the transactions that they name."""
+    for rows in lg.apply_amendments(load_bank(spark, sf_dir)):
+        assert "txns.parquet" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_ledger_is_freed_of_copies_in_the_shuffle_that_sorts_it(spark, scratch):
+    """Three transactions, one of them sent twice (made up for the test)."""
+    noon = dt.datetime(2024, 1, 5, 12)
+    rows = spark.createDataFrame([(n, noon, 1, "BR1", "CD", None, None, Decimal(100), 7) for n in (1, 2, 2, 3)], TABLES["txns"])
+    path = write_table(with_txn_month(rows), f"{scratch}/no-copies", ["txn_month"], ["tno"], distinct=True)
+    assert sorted(r.tno for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    plan = with_txn_month(rows).repartitionByRange("txn_month", "tno").distinct()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
