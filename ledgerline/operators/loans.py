@@ -25,10 +25,11 @@ def _planned_loans(bank) -> DataFrame:
     """Loans that can be scheduled, with their terms, dealt to as many tasks as shuffles have.
 
     Their plans are hundreds of times larger than they are, which Spark cannot know when it joins small
-    partitions into one."""
+    partitions into one.  Nor does it know when it joins plans with another table: the hint keeps it from sending
+    all of them through the driver."""
     tasks = int(bank.spark.conf.get("spark.sql.shuffle.partitions"))
     loans = distinct_rows(bank.loans.repartition(tasks, "loan_id"), "loan_id")
-    return _terms(loans.filter(_reason().isNull()))
+    return _terms(loans.filter(_reason().isNull())).hint("merge")
 
 
 def _reason():

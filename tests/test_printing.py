@@ -81,3 +81,10 @@ def test_loan_plans_are_printed_by_all_tasks(spark, sf_dir):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for plans in (lo.render_loans(bank), lo.loan_schedule(bank)):
         assert plans.rdd.getNumPartitions() == tasks
+
+
+def test_plans_are_not_broadcast_when_joined(spark, sf_dir):
+    bank = load_bank(spark, sf_dir)
+    for plans in (lo.render_loans(bank), lo.loan_schedule(bank)):
+        joined = bank.loans.select("loan_id", "principal").join(plans, "loan_id", "left")
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
