@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger as lg
 from ledgerline.operators.changes import replace_balances, with_high_value
+from ledgerline.operators.rules import penalty_days
 from ledgerline.plans.output import Snapshot
 from ledgerline.plans.params import bank_job
 from ledgerline.sources.bank import load_bank
@@ -32,7 +33,7 @@ def debit_penalties(spark: SparkSession, path: str, out: str | None = None) -> D
     bank = load_bank(spark, path)
     whole = with_high_value(bank)
     snap = Snapshot(spark, "debit_penalties", out)
-    charges = snap.save("charges", lg.open_charges(whole))
+    charges = snap.save("charges", lg.open_charges(whole, snap.save("penalty_days", penalty_days(whole))))
     debited = snap.save("debits", lg.debit_penalties(whole, charges))
     snap.save_bank(bank, added={"charges": charges}, accounts=replace_balances(bank.accounts, debited))
     return debited

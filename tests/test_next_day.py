@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import ledger as lg
 from ledgerline.operators.base import ledger
 from ledgerline.operators.changes import with_txn_month
+from ledgerline.operators.rules import penalty_days
 from ledgerline.plans import ledger as jl
 from ledgerline.plans import pipelines as jp
 from ledgerline.plans import questions as jq
@@ -97,3 +98,18 @@ def test_a_ledger_is_freed_of_copies_in_the_shuffle_that_sorts_it(spark, scratch
     assert sorted(r.tno for r in spark.read.parquet(path).collect()) == [1, 2, 3]
     plan = with_txn_month(rows).repartitionByRange("txn_month", "tno").distinct()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_history_is_read_once_for_days_and_months(spark, sf_dir):
+    bank = load_bank(spark, sf_dir)
+    seeds = lg.history_seeds(bank, bank.txn_batch, F.lit("2024-01-01").cast("timestamp_ntz"))
+    assert seeds._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2  # history and batch
+
+
+def test_charging_reads_the_ledger_once(spark, sf_dir, scratch):
+    """Both penalty rules start from the stored sums per account and day."""
+    bank = load_bank(spark, sf_dir)
+    penalty_days(bank).write.parquet(f"{scratch}/days")
+    charges = lg.open_charges(bank, spark.read.parquet(f"{scratch}/days"))
+    assert "txnamt" not in charges._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(charges) == rows_of(lg.open_charges(bank))
